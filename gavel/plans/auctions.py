@@ -28,6 +28,8 @@ from gavel.operators.denorm import (
     matching_keys,
     milestones,
 )
+from gavel.session import run_dir
+from gavel.sources.files import overwrite_table
 from gavel.sources.tables import Tables
 
 # Dealer that relists unwound vehicles (the house dealer).
@@ -512,3 +514,44 @@ def bounded_column_read_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_match_lookup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_match_lookup(Tables(spark, base_dir)["auctions"])
+
+
+# --------------------------------------------------------------------------
+# Scheduled refresh
+# --------------------------------------------------------------------------
+
+
+def denorm_refresh(spark: SparkSession, base_dir: str, target_dir: str) -> DataFrame:
+    """Rebuilds and publishes ``titles``, ``resolutions`` and ``auction_fact``
+    below ``target_dir``, replacing their previous contents.
+
+    The fact is built from the titles and resolutions just published, which
+    also cuts the lineage between the three writes. Returns one row per table
+    with its row count after the run.
+    """
+    t = Tables(spark, base_dir)
+    target = target_dir.rstrip("/")
+    paths = {name: f"{target}/{name}" for name in ("titles", "resolutions", "auction_fact")}
+    overwrite_table(
+        titles_denorm(t["auctions"], t["title"], t["title_note"], t["condition_report_answers"]), paths["titles"], "titles"
+    )
+    overwrite_table(resolutions_denorm(t["auctions"], t["auction_status"]), paths["resolutions"], "resolutions")
+    fact = auction_fact(
+        t["auctions"],
+        t["working_day_counts"],
+        t["kpi_monthly_values"],
+        spark.read.parquet(paths["titles"]),
+        spark.read.parquet(paths["resolutions"]),
+        t["arbs"],
+        t["transportation"],
+    )
+    overwrite_table(fact, paths["auction_fact"], "auction_fact")
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, path in paths.items()
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def denorm_refresh_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return denorm_refresh(spark, base_dir, run_dir(spark, "denorm_refresh"))

@@ -83,21 +83,39 @@ def append_table(
     return rows
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], label: str = "load") -> int:
+def replace_partitions(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    label: str = "load",
+    cluster_by: Sequence[str] = (),
+) -> int:
     """Writes ``df`` into the table at ``path``, replacing only the partitions it
     holds rows for (dynamic partition overwrite); other partitions stay.
 
     Re-running a load for the same partitions therefore replaces its rows
     instead of appending duplicates. Returns the number of rows written.
+
+    With ``cluster_by`` (the partition columns, then a fine-grained column),
+    rows are range-partitioned first: each task writes a contiguous run of
+    table partitions, so a span of many partitions yields a few files per
+    partition instead of one per task and partition, and a hot partition is
+    split across several tasks by the fine-grained column.
     """
     spark = df.sparkSession
     schema = existing_schema(spark, path)
     if schema is not None:
         df = align_to(df, schema)
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by)
     df, obs = counted(df, label)
+    # Dynamic overwrite stages the job's files and swaps whole partitions in
+    # at job commit, so task-level file commits (algorithm 2) stay invisible
+    # until then and save a second rename of every file.
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy(*partition_by)
         .parquet(path)
     )
