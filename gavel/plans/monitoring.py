@@ -31,7 +31,8 @@ def is_server_error(status: int = ERROR_STATUS) -> Column:
     """``event`` is exactly ``api_error`` and ``properties.status`` is the number
     ``status`` (a string ``"500"`` or another code does not count)."""
     parsed = F.from_json(F.col("properties"), "status DOUBLE")
-    return (F.col("event") == F.lit(ERROR_EVENT)) & (parsed.getField("status") == F.lit(float(status)))
+    hit = (F.col("event") == F.lit(ERROR_EVENT)) & (parsed.getField("status") == F.lit(float(status)))
+    return F.coalesce(hit, F.lit(False))
 
 
 def lateness_ms() -> Column:
