@@ -47,8 +47,8 @@ from gavel.session import run_dir
 from gavel.sources.files import (
     append_table,
     delete_own_path,
-    existing_schema,
     load_ndjson,
+    path_exists,
     replace_partitions,
     stage_ndjson,
     with_retry,
@@ -168,25 +168,17 @@ def _log_counts(counts: DataFrame, table_path: str, feed: str) -> None:
         F.col("rows").cast("bigint"),
         F.current_timestamp().alias("loaded_at"),
     )
-    append_table(entries, load_log_path(table_path), label=f"{feed}_load_log")
+    append_table(entries, load_log_path(table_path), label=f"{feed}_load_log", schema=LOAD_LOG_SCHEMA)
 
 
 def loaded_intervals(spark: SparkSession, table_path: str, feed: str) -> DataFrame:
     """Distinct interval starts the load log records for ``feed``."""
     path = load_log_path(table_path)
-    if existing_schema(spark, path) is None:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "interval_start bigint")
     return spark.read.parquet(path).filter(F.col("feed") == feed).select("interval_start").distinct()
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at ``path``, or an empty one of ``schema`` if nothing was written."""
-    found = existing_schema(spark, path)
-    if found is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
-
-
 # --------------------------------------------------------------------------
 # One interval
 # --------------------------------------------------------------------------
@@ -251,18 +243,31 @@ def export_people_interval(
     )
 
 
+def table_interval(spark: SparkSession, table_path: str, start_ms: int, schema: StructType) -> DataFrame:
+    """The rows of one interval partition of an export table, under ``schema``.
+
+    Only that partition's folder is listed, so reading back an interval costs
+    the same whatever the number of intervals the table holds.
+    """
+    full = StructType(schema.fields + [StructField("interval_start", LongType())])
+    part = f"{table_path.rstrip('/')}/interval_start={start_ms}"
+    if not path_exists(spark, part):
+        return spark.createDataFrame([], full)
+    return (
+        spark.read.schema(full)
+        .option("basePath", table_path)
+        .parquet(part)
+        .select(*full.fieldNames())
+    )
+
+
 def events_table_interval(spark: SparkSession, table_path: str, start_ms: int) -> DataFrame:
-    cols = EVENT_SCHEMA.fieldNames() + ["interval_start"]
-    schema = StructType(EVENT_SCHEMA.fields + [StructField("interval_start", LongType())])
-    return read_table(spark, table_path, schema).filter(F.col("interval_start") == start_ms).select(*cols)
+    return table_interval(spark, table_path, start_ms, EVENT_SCHEMA)
 
 
 def people_table_interval(spark: SparkSession, table_path: str, start_ms: int) -> DataFrame:
-    schema = StructType(EXPORTED_PEOPLE_SCHEMA.fields + [StructField("interval_start", LongType())])
-    return (
-        read_table(spark, table_path, schema)
-        .filter(F.col("interval_start") == start_ms)
-        .select(*EXPORTED_PEOPLE_SCHEMA.fieldNames())
+    return table_interval(spark, table_path, start_ms, EXPORTED_PEOPLE_SCHEMA).select(
+        *EXPORTED_PEOPLE_SCHEMA.fieldNames()
     )
 
 

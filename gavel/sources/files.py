@@ -65,15 +65,22 @@ def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def append_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), label: str = "load"
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    label: str = "load",
+    schema: StructType | None = None,
 ) -> int:
     """Appends ``df`` to the Parquet table at ``path``, creating it if absent.
 
-    Keeps an existing table's schema, writes every row and raises if the
-    write fails. Returns (and logs) the number of rows written, zero included.
+    Rows are cast and ordered to ``schema`` when given (the table's declared
+    columns, so the table is not listed), else to the existing table's schema.
+    Writes every row and raises if the write fails. Returns (and logs) the
+    number of rows written, zero included.
     """
     spark = df.sparkSession
-    schema = existing_schema(spark, path)
+    if schema is None:
+        schema = existing_schema(spark, path)
     if schema is not None:
         df = align_to(df, schema)
     df, obs = counted(df, label)
@@ -89,6 +96,7 @@ def replace_partitions(
     partition_by: Sequence[str],
     label: str = "load",
     cluster_by: Sequence[str] = (),
+    schema: StructType | None = None,
 ) -> int:
     """Writes ``df`` into the table at ``path``, replacing only the partitions it
     holds rows for (dynamic partition overwrite); other partitions stay.
@@ -96,6 +104,12 @@ def replace_partitions(
     Re-running a load for the same partitions therefore replaces its rows
     instead of appending duplicates. Returns the number of rows written.
 
+    The existing table is never listed: a load touches only its own
+    partitions, however many the table holds. With ``schema`` the rows are
+    cast and ordered to the table's declared columns first. A path that does
+    not exist yet has nothing to replace and is written directly, which skips
+    the staging and per-partition moves of a dynamic overwrite.
+
     With ``cluster_by`` (the partition columns, then a fine-grained column),
     rows are range-partitioned first: each task writes a contiguous run of
     table partitions, so a span of many partitions yields a few files per
@@ -103,22 +117,24 @@ def replace_partitions(
     split across several tasks by the fine-grained column.
     """
     spark = df.sparkSession
-    schema = existing_schema(spark, path)
     if schema is not None:
         df = align_to(df, schema)
     if cluster_by:
         df = df.repartitionByRange(*cluster_by)
     df, obs = counted(df, label)
-    # Dynamic overwrite stages the job's files and swaps whole partitions in
-    # at job commit, so task-level file commits (algorithm 2) stay invisible
-    # until then and save a second rename of every file.
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    writer = df.write.partitionBy(*partition_by)
+    if path_exists(spark, path):
+        # Dynamic overwrite stages the job's files and swaps whole partitions in
+        # at job commit, so task-level file commits (algorithm 2) stay invisible
+        # until then and save a second rename of every file.
+        writer = (
+            writer.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        )
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)
     rows = int(obs.get["rows"])
     log.info("%s: %d rows written to %s", label, rows, path)
     return rows
