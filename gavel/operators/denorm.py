@@ -103,3 +103,22 @@ def enrich(base: DataFrame, key: str, *sides: DataFrame) -> DataFrame:
     for side in sides:
         out = out.join(side, key, "left")
     return out
+
+
+def with_all_matches(base: DataFrame, key: str, side: DataFrame) -> DataFrame:
+    """``base LEFT JOIN side USING (key)`` for a side with many rows per key.
+
+    Written as the inner join plus the base rows without a match (an anti
+    join against the side's distinct keys, which a partial aggregate shrinks
+    to one row per key and map task). Adaptive execution splits a skewed key
+    on either side of an inner join, but only on the preserved side of an
+    outer join; so a key holding a third of the side's rows is spread over
+    several tasks here instead of landing in one. Both branches read the same
+    shuffle of ``base``.
+    """
+    matched = base.join(side, key, "inner")
+    unmatched = base.join(side.select(key).distinct(), key, "left_anti")
+    for f in side.schema.fields:
+        if f.name != key:
+            unmatched = unmatched.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return matched.unionByName(unmatched)

@@ -20,6 +20,7 @@ from gavel.functions.times import local_date, local_reading
 from gavel.operators.denorm import (
     bool_to_flag,
     earliest,
+    enrich,
     extreme_id,
     first_per_key,
     flag_from_keys,
@@ -27,6 +28,7 @@ from gavel.operators.denorm import (
     live_rows,
     matching_keys,
     milestones,
+    with_all_matches,
 )
 from gavel.session import run_dir
 from gavel.sources.files import overwrite_table
@@ -302,11 +304,8 @@ def auction_monthly_budget(auctions: DataFrame, kpi_monthly_values: DataFrame) -
 
 def auction_post_sale(auctions: DataFrame, arbs: DataFrame, transportation: DataFrame) -> DataFrame:
     """Every auction beside each combination of its arbitration and transport rows."""
-    return (
-        auctions.select(F.col("id").alias("auction_id"))
-        .join(arbs, "auction_id", "left")
-        .join(transportation, "auction_id", "left")
-    )
+    base = auctions.select(F.col("id").alias("auction_id"))
+    return with_all_matches(with_all_matches(base, "auction_id", arbs), "auction_id", transportation)
 
 
 FACT_COLUMNS = [
@@ -338,8 +337,10 @@ def auction_fact(
 
     Right sides with repeated keys repeat the auction; sides with no match
     give nulls, so an auction without a live title has null title flags.
-    The four ``auction_id`` joins follow each other, so Spark shuffles the
-    growing left side once and keeps its partitioning.
+    The many-row sides (arbitrations, transports) are joined first, in a
+    form whose skewed keys adaptive execution can split; the one-row-per-
+    auction views follow as left joins, where the repeated auctions are on
+    the preserved side and can be split too.
     """
     end_date = local_date("end_time")
     base = auctions.select(
@@ -368,12 +369,8 @@ def auction_fact(
     budget = F.broadcast(kpi_monthly_values.select(F.col("yr").alias("_yr"), F.col("mo").alias("_mo"), "budget_unit_sales"))
     fact = base.join(cal, base["_end_date"] == cal["_cal_date"], "left")
     fact = fact.join(budget, (fact["auction_year"] == budget["_yr"]) & (fact["auction_month"] == budget["_mo"]), "left")
-    fact = (
-        fact.join(titles, "auction_id", "left")
-        .join(arbs, "auction_id", "left")
-        .join(resolutions, "auction_id", "left")
-        .join(transportation, "auction_id", "left")
-    )
+    fact = with_all_matches(with_all_matches(fact, "auction_id", arbs), "auction_id", transportation)
+    fact = enrich(fact, "auction_id", titles, resolutions)
     return fact.select(*FACT_COLUMNS)
 
 
