@@ -212,10 +212,9 @@ def title_attached_answers(auctions: DataFrame, condition_report_answers: DataFr
     answers = condition_report_answers.filter(F.col("question_id") == F.lit(TITLE_ATTACHED_QUESTION)).select(
         "auction_id", "yes_no"
     )
-    return (
-        auctions.select(F.col("id").alias("auction_id"))
-        .join(answers, "auction_id", "left")
-        .select("auction_id", "yes_no", bool_to_flag(F.col("yes_no")).alias("title_attached"))
+    known = auctions.select(F.col("id").alias("auction_id"))
+    return with_all_matches(known, "auction_id", answers).select(
+        "auction_id", "yes_no", bool_to_flag(F.col("yes_no")).alias("title_attached")
     )
 
 
@@ -236,8 +235,8 @@ def titles_denorm(
         auctions.select(F.col("id").alias("auction_id"))
         .join(title_milestones(title), "auction_id", "inner")
         .join(current, "auction_id", "left")
-        .join(answers, "auction_id", "left")
     )
+    joined = with_all_matches(joined, "auction_id", answers)
     joined = flag_from_keys(joined, "auction_id", _problem_auction_ids(title, title_note), "auction_id", "_p")
     return joined.select(
         "auction_id",
@@ -338,9 +337,10 @@ def auction_fact(
     Right sides with repeated keys repeat the auction; sides with no match
     give nulls, so an auction without a live title has null title flags.
     The many-row sides (arbitrations, transports) are joined first, in a
-    form whose skewed keys adaptive execution can split; the one-row-per-
-    auction views follow as left joins, where the repeated auctions are on
-    the preserved side and can be split too.
+    form whose skewed keys adaptive execution can split; the title and
+    resolution views follow as left joins, where repeated auctions are on
+    the preserved side and can be split too. (The title view repeats an
+    auction only per repeated title-attached answer.)
     """
     end_date = local_date("end_time")
     base = auctions.select(
@@ -369,7 +369,8 @@ def auction_fact(
     budget = F.broadcast(kpi_monthly_values.select(F.col("yr").alias("_yr"), F.col("mo").alias("_mo"), "budget_unit_sales"))
     fact = base.join(cal, base["_end_date"] == cal["_cal_date"], "left")
     fact = fact.join(budget, (fact["auction_year"] == budget["_yr"]) & (fact["auction_month"] == budget["_mo"]), "left")
-    fact = with_all_matches(with_all_matches(fact, "auction_id", arbs), "auction_id", transportation)
+    for side in (arbs, transportation):
+        fact = with_all_matches(fact, "auction_id", side)
     fact = enrich(fact, "auction_id", titles, resolutions)
     return fact.select(*FACT_COLUMNS)
 
