@@ -46,6 +46,8 @@ from gavel.operators.intervals import (
 from gavel.session import run_dir
 from gavel.sources.files import (
     append_table,
+    attempt_path,
+    delete_own_empty_folder,
     delete_own_path,
     load_ndjson,
     path_exists,
@@ -195,16 +197,31 @@ def _export(
     retries: int,
 ) -> int:
     key_path = f"{staging_root.rstrip('/')}/{interval.key}"
-    with_retry(lambda: stage_ndjson(rows, key_path), retries, f"stage {interval.key}")
+    made_key_folder = not path_exists(spark, key_path)
+
+    def stage() -> str:
+        path = attempt_path(key_path)
+        try:
+            stage_ndjson(rows, path)
+        except Exception:
+            # The attempt folder is new, so whatever a failed write left there is its own.
+            if path_exists(spark, path):
+                delete_own_path(spark, path)
+            raise
+        return path
+
+    staged_path = with_retry(stage, retries, f"stage {interval.key}")
 
     def load() -> int:
-        staged = load_ndjson(spark, key_path, staged_schema).withColumn(
+        staged = load_ndjson(spark, staged_path, staged_schema).withColumn(
             "interval_start", F.lit(interval.start_ms).cast("bigint")
         )
         return replace_partitions(staged, table_path, ["interval_start"], label=f"{feed}_export")
 
     loaded = with_retry(load, retries, f"load {interval.key}")
-    with_retry(lambda: delete_own_path(spark, key_path), retries, f"clean {interval.key}")
+    with_retry(lambda: delete_own_path(spark, staged_path), retries, f"clean {interval.key}")
+    if made_key_folder:
+        delete_own_empty_folder(spark, key_path)
     log.info("%s: retrieved %d records for interval %d", feed, loaded, interval.start_ms)
     counts = spark.createDataFrame([(interval.start_ms, loaded)], "interval_start bigint, rows bigint")
     _log_counts(counts, table_path, feed)
@@ -276,7 +293,7 @@ def stage_roundtrip(events: DataFrame, execution_time: dt.datetime, staging_root
     declared schema, failing on a malformed record."""
     interval = export_interval(execution_time, EVENTS)
     rows = in_span(events.select(*EVENT_SCHEMA.fieldNames()), "processing_time", interval.start_ms, interval.end_ms)
-    key_path = f"{staging_root.rstrip('/')}/{interval.key}"
+    key_path = attempt_path(f"{staging_root.rstrip('/')}/{interval.key}")
     stage_ndjson(rows, key_path)
     return load_ndjson(events.sparkSession, key_path, EVENT_SCHEMA)
 

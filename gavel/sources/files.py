@@ -7,6 +7,7 @@ the cluster mounts (HDFS, object stores) works without a metastore.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
@@ -41,6 +42,15 @@ def delete_own_path(spark: SparkSession, path: str) -> bool:
     return bool(fs.delete(p, True))
 
 
+def delete_own_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Deletes the folder ``path`` only if it is empty. Only for folders this
+    process created."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p) or fs.listStatus(p):
+        return False
+    return bool(fs.delete(p, False))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))
@@ -150,12 +160,19 @@ def overwrite_table(df: DataFrame, path: str, label: str = "publish") -> int:
 
 
 def stage_ndjson(df: DataFrame, key_path: str) -> int:
-    """Writes ``df`` as JSON lines under ``key_path``, null fields written."""
+    """Writes ``df`` as JSON lines into the new folder ``key_path``, null
+    fields written. An existing folder is an error, never overwritten."""
     df, obs = counted(df, "stage")
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(key_path)
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(key_path)
     return int(obs.get["rows"])
 
 
+def attempt_path(key_path: str) -> str:
+    """A fresh folder below ``key_path`` for one staging attempt, so a retry or
+    a rerun never writes over files it did not make."""
+    return f"{key_path.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+
+
 def load_ndjson(spark: SparkSession, key_path: str, schema: StructType) -> DataFrame:
     """Reads JSON lines under a declared schema; a malformed or mistyped record
     fails the job instead of loading as nulls."""
@@ -165,8 +182,9 @@ def load_ndjson(spark: SparkSession, key_path: str, schema: StructType) -> DataF
 def with_retry(step: Callable[[], T], retries: int = 1, label: str = "step") -> T:
     """Runs ``step``, retrying it up to ``retries`` times on failure.
 
-    Every step the jobs retry is idempotent (staging overwrites its key, loads
-    replace their partitions), so a retry never doubles rows.
+    Every step the jobs retry is idempotent (each staging attempt writes a
+    fresh folder, loads replace their partitions), so a retry never doubles
+    rows.
     """
     attempt = 0
     while True:

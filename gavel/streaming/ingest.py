@@ -28,25 +28,24 @@ def read_landed(
     landing_dir: str,
     schema: StructType,
     fmt: str = "parquet",
-    clean_source: str | None = None,
     archive_dir: str | None = None,
     path_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of the files landing in ``landing_dir``, under ``schema``.
 
-    ``clean_source`` is ``"delete"`` or ``"archive"`` (into ``archive_dir``):
-    a file is removed from the landing folder once a batch holding it has
-    committed. JSON lines are read in FAILFAST mode, so a malformed record
-    stops the stream instead of loading as nulls.
+    With ``archive_dir``, a file is moved there once a batch holding it has
+    committed, so the landing folder holds only files not yet taken; without
+    it, landed files stay where they are (the checkpoint alone keeps each
+    file from being taken twice). Landed files are never deleted. JSON lines
+    are read in FAILFAST mode, so a malformed record stops the stream instead
+    of loading as nulls.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "json":
         reader = reader.option("mode", "FAILFAST")
-    if clean_source:
-        reader = reader.option("cleanSource", clean_source)
-        if clean_source == "archive":
-            reader = reader.option("sourceArchiveDir", archive_dir)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
@@ -94,12 +93,11 @@ def ingest_events(
     landing_dir: str,
     table_path: str,
     checkpoint_dir: str,
-    clean_source: str | None = "delete",
     archive_dir: str | None = None,
     available_now: bool = True,
     fmt: str = "parquet",
 ) -> StreamingQuery:
-    stream = read_landed(spark, landing_dir, EVENT_SCHEMA, fmt, clean_source, archive_dir)
+    stream = read_landed(spark, landing_dir, EVENT_SCHEMA, fmt, archive_dir)
     return start_table_stream(events_for_table(stream), table_path, checkpoint_dir, available_now)
 
 
@@ -108,12 +106,11 @@ def ingest_people(
     landing_dir: str,
     table_path: str,
     checkpoint_dir: str,
-    clean_source: str | None = "delete",
     archive_dir: str | None = None,
     available_now: bool = True,
     fmt: str = "parquet",
 ) -> StreamingQuery:
-    stream = read_landed(spark, landing_dir, PEOPLE_SCHEMA, fmt, clean_source, archive_dir)
+    stream = read_landed(spark, landing_dir, PEOPLE_SCHEMA, fmt, archive_dir)
     return start_table_stream(people_for_table(stream), table_path, checkpoint_dir, available_now)
 
 

@@ -34,10 +34,10 @@ def test_ingest_restart_takes_each_file_once(spark, scratch):
     first = batch(spark, "a", [0, 5, 5, 130_000])
     second = batch(spark, "b", [240_000, 240_001])
     land(first, landing, "one", scratch)
-    run_to_completion(ingest_events(spark, landing, table, ckpt, clean_source="archive", archive_dir=archive))
+    run_to_completion(ingest_events(spark, landing, table, ckpt, archive_dir=archive))
     land(second, landing, "two", scratch)
-    run_to_completion(ingest_events(spark, landing, table, ckpt, clean_source="archive", archive_dir=archive))
-    run_to_completion(ingest_events(spark, landing, table, ckpt, clean_source="archive", archive_dir=archive))
+    run_to_completion(ingest_events(spark, landing, table, ckpt, archive_dir=archive))
+    run_to_completion(ingest_events(spark, landing, table, ckpt, archive_dir=archive))
     out = spark.read.parquet(table)
     assert out.count() == 6
     starts = sorted(r["interval_start"] for r in out.collect())
@@ -67,6 +67,6 @@ def test_malformed_landed_json_fails_the_stream(spark, scratch):
     # A made-up record whose time is not a number.
     with open(f"{scratch}/landing/bad.json", "w") as f:
         f.write('{"insert_id":"x","time":"soon","processing_time":1}\n')
-    q = ingest_events(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/c", clean_source=None, fmt="json")
+    q = ingest_events(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/c", fmt="json")
     with pytest.raises(Exception):
         run_to_completion(q)
