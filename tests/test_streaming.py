@@ -70,3 +70,17 @@ def test_malformed_landed_json_fails_the_stream(spark, scratch):
     q = ingest_events(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/c", fmt="json")
     with pytest.raises(Exception):
         run_to_completion(q)
+
+
+def test_interval_trigger_takes_landed_files_while_running(spark, scratch):
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    land(batch(spark, "a", [0, 120_000]), landing, "one", scratch)
+    q = ingest_events(spark, landing, table, ckpt, available_now=False)
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    assert q.exception() is None
+    starts = sorted(r["interval_start"] for r in spark.read.parquet(table).collect())
+    assert starts == [START, START + 120_000]
