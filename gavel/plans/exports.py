@@ -173,12 +173,18 @@ def _log_counts(counts: DataFrame, table_path: str, feed: str) -> None:
     append_table(entries, load_log_path(table_path), label=f"{feed}_load_log", schema=LOAD_LOG_SCHEMA)
 
 
-def loaded_intervals(spark: SparkSession, table_path: str, feed: str) -> DataFrame:
-    """Distinct interval starts the load log records for ``feed``."""
+def loaded_intervals(
+    spark: SparkSession, table_path: str, feed: str, start_ms: int | None = None, end_ms: int | None = None
+) -> DataFrame:
+    """Distinct interval starts the load log records for ``feed``, within
+    ``[start_ms, end_ms)`` when given (a filter that reaches the log's scan)."""
     path = load_log_path(table_path)
     if not path_exists(spark, path):
         return spark.createDataFrame([], "interval_start bigint")
-    return spark.read.parquet(path).filter(F.col("feed") == feed).select("interval_start").distinct()
+    log_rows = spark.read.schema(LOAD_LOG_SCHEMA).parquet(path).filter(F.col("feed") == feed)
+    if start_ms is not None and end_ms is not None:
+        log_rows = in_span(log_rows, "interval_start", start_ms, end_ms)
+    return log_rows.select("interval_start").distinct()
 
 
 # --------------------------------------------------------------------------
@@ -357,7 +363,8 @@ def catch_up_events(
     """
     spark = events.sparkSession
     grid = interval_grid(spark, start_ms, end_ms, width_ms)
-    missing = grid.join(loaded_intervals(spark, table_path, EVENTS), "interval_start", "left_anti").checkpoint()
+    loaded = loaded_intervals(spark, table_path, EVENTS, start_ms, end_ms)
+    missing = grid.join(loaded, "interval_start", "left_anti").checkpoint()
     todo = small_grid(missing, start_ms, end_ms, width_ms)
     rows = _event_span_rows(events, start_ms, end_ms, width_ms).join(todo, "interval_start", "left_semi")
     cols = _event_span_rows(events, start_ms, end_ms, width_ms).columns
