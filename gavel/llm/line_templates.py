@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh64_intdigest
 
 from gavel.llm.common import staged
 from gavel.sources.tables import read_table
@@ -34,8 +34,8 @@ VARIABLE = re.compile(r"\S*\d\S*")
 
 
 def _hash(text: str) -> int:
-    """A signed 64-bit hash."""
-    value = xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"))
+    """The hash that Spark's xxhash64 function gives the text."""
+    value = xxh64_intdigest(text.encode("utf-8", "surrogatepass"), 42)
     return value - (1 << 64) if value >> 63 else value
 
 
@@ -80,21 +80,6 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     return found.join(boilerplate, "template").where("doc_id <> keeper").select("doc_id", "line").distinct()
 
 
-def _drop_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts, dropped = [], []
-        for text, drop in zip(batch["text"], batch["_drop"], strict=True):
-            if drop is None or text is None:
-                texts.append(text)
-                dropped.append(0)
-                continue
-            unwanted, lines = set(drop), text.split("\n")
-            kept = [line for line in lines if _hash(line) not in unwanted]
-            texts.append("\n".join(kept))
-            dropped.append(len(lines) - len(kept))
-        yield batch.drop(columns="_drop").assign(text=texts, lines_dropped=dropped)
-
-
 def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents with recurring lines taken out of their texts, and ``lines_dropped``.
 
@@ -102,14 +87,18 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENT
     as they are. Null texts stay null; rows without an id neither count nor
     lose lines; rows that repeat an id count as one document.
     """
-    kept = documents.drop("lines_dropped", "_drop")
-    drops = recurring_lines(kept, min_documents).groupBy("doc_id").agg(F.collect_list("line").alias("_drop"))
-    joined = kept.join(drops.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    touched = joined.where("_drop IS NOT NULL")
-    schema = kept.schema.add("lines_dropped", "long")
-    return joined.where("_drop IS NULL").drop("_drop").withColumn("lines_dropped", F.lit(0).cast("long")).union(
-        touched.mapInPandas(_drop_batches, schema)
+    kept = documents.drop("lines_dropped", "_id", "_drop", "_lines", "_left")
+    drops = recurring_lines(kept, min_documents).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("line").alias("_drop"))
+    lines = kept.join(drops, F.col("doc_id") == F.col("_id"), "left").withColumn(
+        "_lines", F.when(F.col("_drop").isNotNull(), F.split("text", "\n"))
     )
+    left = lines.withColumn("_left", F.filter("_lines", lambda line: ~F.array_contains("_drop", F.xxhash64(line))))
+    return left.withColumns(
+        {
+            "text": F.coalesce(F.array_join("_left", "\n"), "text"),
+            "lines_dropped": F.coalesce(F.size("_lines") - F.size("_left"), F.lit(0)).cast("long"),
+        }
+    ).select(*kept.columns, "lines_dropped")
 
 
 def drop_recurring_lines_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -195,6 +195,12 @@ def score_documents(
     return fit(measured.join(marks, "doc_id"))(measured).select("doc_id", "score")
 
 
+def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The documents that score below the threshold; rows without an id stay."""
+    toxic = score_documents(documents, labels).where(F.col("score") >= threshold).select("doc_id").distinct()
+    return documents.join(toxic, "doc_id", "left_anti").select(documents.columns)
+
+
 def score_documents_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity score, learned from three of four folds of the labels."""
     scored = score_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
