@@ -47,7 +47,7 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     if not _powers or len(_powers[0]) < n:
         size = max(n, PIECE + PIECE // 4)
         steps = (_BASE, pow(_BASE, -1, 1 << 64))
-        _powers[:] = [np.cumprod(np.concatenate(([1], np.full(size - 1, s, np.uint64))), dtype=np.uint64) for s in steps]
+        _powers[:] = [np.cumprod(np.append(np.uint64(1), np.full(size - 1, s, np.uint64))) for s in steps]
     return _powers[0][:n], _powers[1][:n]
 
 
