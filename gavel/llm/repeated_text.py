@@ -34,7 +34,7 @@ LENGTH = 200
 # Grams per window from which the anchor is picked, and the bytes of a gram.
 CHOICES = 160
 GRAM = LENGTH - CHOICES + 1
-CROWDED = 2000
+CROWDED = 10_000
 PIECE = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
