@@ -30,6 +30,9 @@ MAX_BITS = 3
 SEED = 42
 # Members of a top node beyond which it is split.
 CROWDED = 10_000
+# Levels of top nodes: 16, 28 and 37 equal bits. Fingerprints that still crowd a node then are one dense cluster,
+# which further splitting would only copy; at 8 bytes each they fit a task.
+TOP_LEVELS = 3
 # Members under an inner node, level by level.
 RUNS = (1024, 64, 8, 1)
 CHUNK = 2048
@@ -97,13 +100,16 @@ def top_nodes(codes: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED
     spark = codes.sparkSession
     masks, finished = [0], []
     rows = codes.select("fingerprint", F.lit(0).cast("long").alias("mask"))
-    while masks:
+    for level in range(1, TOP_LEVELS + 1):
         finer = {m: finer_masks(m, max_bits + 1) for m in masks}
         masks = sorted({x for found in finer.values() for x in found})
         table = [(_signed(m), _signed(x)) for m, found in finer.items() for x in found]
         step = F.broadcast(spark.createDataFrame(table, "mask long, finer long"))
         rows = rows.join(step, "mask").select("fingerprint", F.col("finer").alias("mask"))
         rows = rows.withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        if level == TOP_LEVELS:
+            finished.append(rows)
+            break
         sizes = rows.groupBy("mask", "pattern").count()
         full = staged(sizes.where(F.col("count") > crowded).select("mask", "pattern"), "crowded")
         if full.isEmpty():
@@ -111,7 +117,6 @@ def top_nodes(codes: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED
             break
         finished.append(rows.join(full, ["mask", "pattern"], "left_anti").select("fingerprint", "mask", "pattern"))
         rows = staged(rows.join(full, ["mask", "pattern"], "left_semi").select("fingerprint", "mask"), "crowded_rows")
-        masks = [m for m in masks if m != (1 << 64) - 1]
     found = finished[0]
     for more in finished[1:]:
         found = found.union(more)
