@@ -9,57 +9,48 @@ whatever ANSI mode is, and nothing depends on the session time zone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OFFSET = r"(Z|[+-]\d{2}(?::?\d{2})?)?"
-EXTENDED = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d{1,9}))?)?)?" + _OFFSET + "$"
-BASIC = r"^(\d{4})(\d{2})(\d{2})(?:T(\d{2})(\d{2})(?:(\d{2})(?:[.,](\d{1,9}))?)?)?" + _OFFSET + "$"
-_OFFSET_PARTS = r"^([+-])(\d{2}):?(\d{2})?$"
+# One pattern for both forms: the hyphens of the date decide whether the time has colons. An offset needs a time.
+ISO = (
+    r"^(?=\d{4}-(?!.{5}[T ]\d{2}(?::\d{2})?\d)|\d{8}(?!T\d{2}(?:\d{2})?:))(\d{4})-?(\d{2})(?:(?<=-\d{2})-|(?<!-\d{2}))(\d{2})"
+    r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?)?(?:Z|([+-])(0\d|1[0-8])(?::?([0-5]\d))?)?)?\z"
+)
+_PARTS = "$1,$2,$3,$4,$5,$6,$7,$8,$9,$10"
 
 
-def _part(text: Column, group: int) -> Column:
-    # The two patterns are anchored and cannot both match, and a non-matching
-    # pattern extracts "", so concatenating the two extractions gives the part.
-    return F.concat(F.regexp_extract(text, EXTENDED, group), F.regexp_extract(text, BASIC, group))
+def _parsed(text: Column, build: Callable[[Column], Column]) -> Column:
+    """``build`` over the text's parts, which are cut out once; null for text of another shape."""
+    parts = F.when(text.rlike(ISO), F.split(F.regexp_replace(text, ISO, _PARTS), ",", -1))
+    return F.get(F.transform(F.array(parts), build), 0)
 
 
-def _int_part(text: Column, group: int, default: int = 0) -> Column:
-    p = _part(text, group)
-    return F.when(p == "", F.lit(default)).otherwise(p.try_cast("int"))
+def _int(part: Column) -> Column:
+    return F.coalesce(part.try_cast("int"), F.lit(0))
 
 
-def _wall_clock(text: Column) -> Column:
-    """The date and time as written, as ``TIMESTAMP_NTZ`` (null if invalid)."""
-    frac = F.rpad(F.substr(_part(text, 7), F.lit(1), F.lit(6)), 6, "0")
-    seconds = F.concat(_int_part(text, 6).cast("string"), F.lit("."), frac).try_cast("decimal(16,6)")
-    return F.try_make_timestamp_ntz(
-        _int_part(text, 1), _int_part(text, 2), _int_part(text, 3), _int_part(text, 4), _int_part(text, 5), seconds
-    )
+def _wall_clock(p: Column) -> Column:
+    """The date and time as written, as ``TIMESTAMP_NTZ`` (null if there is no such time)."""
+    seconds = F.concat(_int(p[5]).cast("string"), F.lit("."), F.rpad(F.substr(p[6], F.lit(1), F.lit(6)), 6, "0"))
+    return F.try_make_timestamp_ntz(_int(p[0]), _int(p[1]), _int(p[2]), _int(p[3]), _int(p[4]), seconds.try_cast("decimal(16,6)"))
 
 
-def offset_seconds(text: Column) -> Column:
+def _offset_seconds(p: Column) -> Column:
     """Signed UTC offset written in the text, in seconds; 0 for ``Z`` or none."""
-    off = _part(text, 8)
-    sign = F.when(F.regexp_extract(off, _OFFSET_PARTS, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.regexp_extract(off, _OFFSET_PARTS, 2)
-    minutes = F.regexp_extract(off, _OFFSET_PARTS, 3)
-    hh = F.when(hours == "", F.lit(0)).otherwise(hours.try_cast("int"))
-    mm = F.when(minutes == "", F.lit(0)).otherwise(minutes.try_cast("int"))
-    return sign * (hh * 3600 + mm * 60)
+    return F.when(p[7] == "-", F.lit(-1)).otherwise(F.lit(1)) * (_int(p[8]) * 3600 + _int(p[9]) * 60)
 
 
 def is_iso(text: Column) -> Column:
     """TRUE when the text is a valid ISO-8601 date or datetime; null for null."""
-    shaped = text.rlike(EXTENDED) | text.rlike(BASIC)
-    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(shaped & _wall_clock(text).isNotNull(), F.lit(False))
-    )
+    return F.when(text.isNotNull(), _parsed(text, _wall_clock).isNotNull())
 
 
 def iso_date(text: Column) -> Column:
     """The calendar date as written; any time or offset is ignored."""
-    return F.when(is_iso(text), F.to_date(_wall_clock(text)))
+    return F.to_date(_parsed(text, _wall_clock))
 
 
 def iso_utc_datetime(text: Column, legacy_offset_sign: bool = False) -> Column:
@@ -70,5 +61,5 @@ def iso_utc_datetime(text: Column, legacy_offset_sign: bool = False) -> Column:
     ``legacy_offset_sign=True`` adds the offset instead, reproducing an older
     conversion (``23:30-08:00`` gives ``15:30``).
     """
-    delta = offset_seconds(text) if legacy_offset_sign else -offset_seconds(text)
-    return F.when(is_iso(text), F.timestamp_add("SECOND", delta, _wall_clock(text)))
+    sign = 1 if legacy_offset_sign else -1
+    return _parsed(text, lambda p: F.timestamp_add("SECOND", _offset_seconds(p) * sign, _wall_clock(p)))

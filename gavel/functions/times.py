@@ -27,7 +27,12 @@ def local_reading(instant: Column | str, tz: str = NEW_YORK) -> Column:
     the same reading, so aggregate after converting when the reading is what
     is compared.
     """
-    return F.convert_timezone(None, F.lit(tz), _col(instant))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), _utc_reading(_col(instant)))
+
+
+def _utc_reading(instant: Column) -> Column:
+    """UTC wall clock of an instant. Counted from the epoch: a cast would pass through the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 
 
 def local_date(instant: Column | str, tz: str = NEW_YORK) -> Column:
@@ -37,7 +42,7 @@ def local_date(instant: Column | str, tz: str = NEW_YORK) -> Column:
 
 def utc_reading_of_ms(ms: Column | str) -> Column:
     """UTC wall clock of epoch milliseconds, as ``TIMESTAMP_NTZ``."""
-    return F.convert_timezone(None, F.lit("UTC"), F.timestamp_millis(_col(ms)))
+    return _utc_reading(F.timestamp_millis(_col(ms)))
 
 
 def epoch_ms_label(ms: Column | str, suffix: str = " " + NEW_YORK) -> Column:
@@ -48,8 +53,9 @@ def epoch_ms_label(ms: Column | str, suffix: str = " " + NEW_YORK) -> Column:
     is relabelled, not shifted. Milliseconds always have three digits; null
     stays null. Pass ``suffix="Z"`` for plain UTC ISO text.
     """
-    text = F.date_format(utc_reading_of_ms(ms), "yyyy-MM-dd'T'HH:mm:ss.SSS")
-    return F.concat(text, F.lit(suffix))
+    part = F.pmod(_col(ms), F.lit(1000))
+    seconds = F.translate(utc_reading_of_ms(_col(ms) - part).cast("string"), " ", "T")
+    return F.concat(seconds, F.lit("."), F.lpad(part.cast("string"), 3, "0"), F.lit(suffix))
 
 
 def labelled_text_to_instant(text: Column | str) -> Column:
@@ -68,9 +74,7 @@ def wall_ms_to_epoch_ms(ms: Column | str, tz: str = NEW_YORK) -> Column:
     as epoch ms; this turns them into true epoch ms. In the repeated autumn
     hour the earlier instant is taken.
     """
-    wall = utc_reading_of_ms(ms)
-    utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), wall)
-    return _col(ms) - F.timestamp_diff("MILLISECOND", utc, wall)
+    return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(_col(ms)), tz))
 
 
 def minute_floor_ms(ms: Column | str) -> Column:
@@ -87,5 +91,5 @@ def grid_start(ms: Column | str, width_ms: int = INTERVAL_MS, origin_ms: int = G
 
 def interval_key(day_ms: Column | str, start_ms: Column | str, feed: str) -> Column:
     """Staging key ``data/<UTC yyyyMMdd of day_ms>-<feed>_interval-<start_ms>``."""
-    day = F.date_format(utc_reading_of_ms(day_ms), "yyyyMMdd")
+    day = F.translate(F.to_date(utc_reading_of_ms(day_ms)).cast("string"), "-", "")
     return F.concat(F.lit("data/"), day, F.lit(f"-{feed}_interval-"), _col(start_ms).cast("string"))

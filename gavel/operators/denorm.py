@@ -105,20 +105,21 @@ def enrich(base: DataFrame, key: str, *sides: DataFrame) -> DataFrame:
     return out
 
 
-def with_all_matches(base: DataFrame, key: str, side: DataFrame) -> DataFrame:
+def with_all_matches(base: DataFrame, key: str, side: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """``base LEFT JOIN side USING (key)`` for a side with many rows per key.
 
-    Written as the inner join plus the base rows without a match (an anti
-    join against the side's distinct keys, which a partial aggregate shrinks
-    to one row per key and map task). Adaptive execution splits a skewed key
-    on either side of an inner join, but only on the preserved side of an
-    outer join; so a key holding a third of the side's rows is spread over
-    several tasks here instead of landing in one. Both branches read the same
-    shuffle of ``base``.
+    The side first gets one row of nulls for each key it lacks; then a single
+    inner join does, and ``base`` is computed once. Adaptive execution splits a
+    skewed key on either side of an inner join, but only on the preserved side
+    of an outer join, so a key holding a third of the side's rows is spread
+    over several tasks.
+
+    ``keys`` names the keys of ``base`` where they can be read more cheaply
+    than from ``base`` itself; more keys than it has do no harm. A null key
+    matches nothing and keeps its row.
     """
-    matched = base.join(side, key, "inner")
-    unmatched = base.join(side.select(key).distinct(), key, "left_anti")
-    for f in side.schema.fields:
-        if f.name != key:
-            unmatched = unmatched.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return matched.unionByName(unmatched)
+    lacking = (base if keys is None else keys).select(key).distinct().join(side.select(key), key, "left_anti")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in side.schema.fields if f.name != key]
+    matches = side.where(F.col(key).isNotNull()).unionByName(lacking.select(key, *nulls)).withColumnRenamed(key, "_key")
+    columns = [key, *(c for c in base.columns if c != key), *(c for c in side.columns if c != key)]
+    return base.join(matches, F.col(key).eqNullSafe(F.col("_key"))).select(*columns)

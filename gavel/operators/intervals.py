@@ -1,8 +1,4 @@
-"""Fixed-width epoch-millisecond intervals: assignment, grids and counts.
-
-A grid over a span has ``(end - start) / width`` rows, a bound set by the
-span parameters and not by the data, so it can be broadcast safely.
-"""
+"""Fixed-width epoch-millisecond intervals: assignment, grids and counts."""
 
 from __future__ import annotations
 
@@ -11,24 +7,12 @@ from pyspark.sql import functions as F
 
 from gavel.functions.times import GRID_ORIGIN_MS, INTERVAL_MS, grid_start
 
-# Above this many grid intervals the grid is joined without a broadcast hint.
-MAX_BROADCAST_INTERVALS = 2_000_000
-
 
 def interval_grid(spark: SparkSession, start_ms: int, end_ms: int, width_ms: int = INTERVAL_MS) -> DataFrame:
     """One row per interval start in ``[start_ms, end_ms)``, as ``interval_start``."""
     return spark.range(start_ms, end_ms, width_ms).select(F.col("id").alias("interval_start"))
 
 
-def grid_size(start_ms: int, end_ms: int, width_ms: int = INTERVAL_MS) -> int:
-    return max(0, -(-(end_ms - start_ms) // width_ms))
-
-
-def small_grid(grid: DataFrame, start_ms: int, end_ms: int, width_ms: int = INTERVAL_MS) -> DataFrame:
-    """``grid`` with a broadcast hint when its size bound allows one."""
-    return F.broadcast(grid) if grid_size(start_ms, end_ms, width_ms) <= MAX_BROADCAST_INTERVALS else grid
-
-
 def in_span(df: DataFrame, ms_col: str, start_ms: int, end_ms: int) -> DataFrame:
     """Rows with ``start_ms <= ms_col < end_ms``; a filter on the raw column, so
     it reaches the Parquet scan. Null never qualifies."""

@@ -236,7 +236,8 @@ def titles_denorm(
         .join(title_milestones(title), "auction_id", "inner")
         .join(current, "auction_id", "left")
     )
-    joined = with_all_matches(joined, "auction_id", answers)
+    known = auctions.select(F.col("id").alias("auction_id"))
+    joined = with_all_matches(joined, "auction_id", answers, known)
     joined = flag_from_keys(joined, "auction_id", _problem_auction_ids(title, title_note), "auction_id", "_p")
     return joined.select(
         "auction_id",
@@ -262,9 +263,7 @@ def unwound_title_problems(resolutions: DataFrame, titles: DataFrame) -> DataFra
 # --------------------------------------------------------------------------
 #
 # The finance calendar has one row per day and the budget one row per month
-# (two for a revised month), so both are bounded by the length of the
-# calendar, not by the data: they are broadcast and the auctions side is
-# never shuffled for them.
+# (two for a revised month). Spark broadcasts both while they are small.
 
 
 def auction_local_times(auctions: DataFrame) -> DataFrame:
@@ -281,7 +280,7 @@ def auction_local_times(auctions: DataFrame) -> DataFrame:
 
 def auction_work_calendar(auctions: DataFrame, working_day_counts: DataFrame) -> DataFrame:
     """Every auction with the working-day values of its New York end date."""
-    cal = F.broadcast(working_day_counts.select("date", "work_day_value", "cumulative_work_days"))
+    cal = working_day_counts.select("date", "work_day_value", "cumulative_work_days")
     base = auctions.select(F.col("id").alias("auction_id"), "end_time", local_date("end_time").alias("auction_date_est"))
     return base.join(cal, base["auction_date_est"] == cal["date"], "left").select(
         "auction_id", "end_time", "auction_date_est", "work_day_value", "cumulative_work_days"
@@ -296,7 +295,7 @@ def auction_monthly_budget(auctions: DataFrame, kpi_monthly_values: DataFrame) -
         F.year(d).cast("bigint").alias("auction_year"),
         F.month(d).cast("bigint").alias("auction_month"),
     )
-    budget = F.broadcast(kpi_monthly_values.select("yr", "mo", "budget_unit_sales"))
+    budget = kpi_monthly_values.select("yr", "mo", "budget_unit_sales")
     cond = (base["auction_year"] == budget["yr"]) & (base["auction_month"] == budget["mo"])
     return base.join(budget, cond, "left").select("auction_id", "auction_year", "auction_month", "budget_unit_sales")
 
@@ -304,7 +303,7 @@ def auction_monthly_budget(auctions: DataFrame, kpi_monthly_values: DataFrame) -
 def auction_post_sale(auctions: DataFrame, arbs: DataFrame, transportation: DataFrame) -> DataFrame:
     """Every auction beside each combination of its arbitration and transport rows."""
     base = auctions.select(F.col("id").alias("auction_id"))
-    return with_all_matches(with_all_matches(base, "auction_id", arbs), "auction_id", transportation)
+    return with_all_matches(with_all_matches(base, "auction_id", arbs), "auction_id", transportation, base)
 
 
 FACT_COLUMNS = [
@@ -365,12 +364,13 @@ def auction_fact(
         "arbitration_id",
         end_date.alias("_end_date"),
     )
-    cal = F.broadcast(working_day_counts.select(F.col("date").alias("_cal_date"), "work_day_value", "cumulative_work_days"))
-    budget = F.broadcast(kpi_monthly_values.select(F.col("yr").alias("_yr"), F.col("mo").alias("_mo"), "budget_unit_sales"))
+    cal = working_day_counts.select(F.col("date").alias("_cal_date"), "work_day_value", "cumulative_work_days")
+    budget = kpi_monthly_values.select(F.col("yr").alias("_yr"), F.col("mo").alias("_mo"), "budget_unit_sales")
     fact = base.join(cal, base["_end_date"] == cal["_cal_date"], "left")
     fact = fact.join(budget, (fact["auction_year"] == budget["_yr"]) & (fact["auction_month"] == budget["_mo"]), "left")
+    known = auctions.select(F.col("id").alias("auction_id"))
     for side in (arbs, transportation):
-        fact = with_all_matches(fact, "auction_id", side)
+        fact = with_all_matches(fact, "auction_id", side, known)
     fact = enrich(fact, "auction_id", titles, resolutions)
     return fact.select(*FACT_COLUMNS)
 

@@ -40,7 +40,6 @@ from gavel.operators.intervals import (
     in_span,
     interval_grid,
     rows_per_interval,
-    small_grid,
     with_interval,
 )
 from gavel.session import run_dir
@@ -49,6 +48,7 @@ from gavel.sources.files import (
     attempt_path,
     delete_own_empty_folder,
     delete_own_path,
+    empty_partition,
     load_ndjson,
     path_exists,
     replace_partitions,
@@ -222,7 +222,10 @@ def _export(
         staged = load_ndjson(spark, staged_path, staged_schema).withColumn(
             "interval_start", F.lit(interval.start_ms).cast("bigint")
         )
-        return replace_partitions(staged, table_path, ["interval_start"], label=f"{feed}_export")
+        rows = replace_partitions(staged, table_path, ["interval_start"], label=f"{feed}_export")
+        if not rows:
+            empty_partition(spark, table_path, "interval_start", interval.start_ms, staged.schema)
+        return rows
 
     loaded = with_retry(load, retries, f"load {interval.key}")
     with_retry(lambda: delete_own_path(spark, staged_path), retries, f"clean {interval.key}")
@@ -330,7 +333,11 @@ def _backfill(
     written = replace_partitions(
         rows, table_path, ["interval_start"], label=f"{feed}_backfill", cluster_by=["interval_start", ms_col]
     )
-    _log_counts(rows_per_interval(source_ms, ms_col, start_ms, end_ms, width_ms), table_path, feed)
+    counts = rows_per_interval(source_ms, ms_col, start_ms, end_ms, width_ms)
+    # One value per interval of the span, so the list is bounded by the span.
+    for row in counts.where("rows = 0").select("interval_start").collect():
+        empty_partition(rows.sparkSession, table_path, "interval_start", row["interval_start"], rows.schema)
+    _log_counts(counts, table_path, feed)
     return written
 
 
@@ -359,13 +366,13 @@ def catch_up_events(
 
     The missing intervals are a subset of the span's grid (bounded by the span
     parameters), checkpointed before the table changes, and joined to the
-    span's rows as a broadcast semi-join. Returns the rows this run added.
+    span's rows by a semi-join. Returns the rows this run added.
     """
     spark = events.sparkSession
     grid = interval_grid(spark, start_ms, end_ms, width_ms)
     loaded = loaded_intervals(spark, table_path, EVENTS, start_ms, end_ms)
     missing = grid.join(loaded, "interval_start", "left_anti").checkpoint()
-    todo = small_grid(missing, start_ms, end_ms, width_ms)
+    todo = missing
     rows = _event_span_rows(events, start_ms, end_ms, width_ms).join(todo, "interval_start", "left_semi")
     cols = _event_span_rows(events, start_ms, end_ms, width_ms).columns
     replace_partitions(

@@ -2,7 +2,8 @@
 
 Jobs that publish tables write them below the shared folder the cluster names
 in ``spark.checkpoint.dir``; the same folder backs ``DataFrame.checkpoint``.
-A session without that setting gets one below its warehouse directory.
+A session on one machine without that setting gets one below its warehouse
+directory; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     base = configured or current
+    if not base and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not current:

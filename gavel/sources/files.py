@@ -56,6 +56,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def empty_partition(spark: SparkSession, table_path: str, column: str, value: int, schema: StructType) -> None:
+    """Replaces the rows of one partition by none, if the table has that partition.
+
+    A load that finds no rows for an interval must not leave the rows of an
+    earlier load there; overwriting whole partitions only touches those with
+    new rows.
+    """
+    part = f"{table_path.rstrip('/')}/{column}={value}"
+    if path_exists(spark, part):
+        kept = StructType([f for f in schema.fields if f.name != column])
+        spark.createDataFrame([], kept).write.mode("overwrite").parquet(part)
+
+
 def align_to(df: DataFrame, schema: StructType) -> DataFrame:
     """Reorders and casts ``df``'s columns to an existing table's schema.
 

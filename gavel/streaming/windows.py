@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavel.plans.monitoring import BURST_THRESHOLD, is_server_error
 from gavel.session import run_dir
-from gavel.sources.files import existing_schema
+from gavel.sources.files import existing_schema, is_folder
 from gavel.sources.schemas import EVENT_SCHEMA
+from gavel.sources.tables import table_path
 from gavel.streaming.ingest import read_landed, run_to_completion
 
 # 120-second windows are aligned to the epoch, and so to every whole
@@ -62,7 +63,10 @@ def start_complete_output(result: DataFrame, output_path: str, checkpoint_dir: s
 
 
 def stream_feed_table(spark: SparkSession, base_dir: str, table: str = "raw_events") -> DataFrame:
-    """The feed's landed Parquet file in ``base_dir`` read as a stream (read only)."""
+    """The feed's table in ``base_dir``, one Parquet file or a folder of them, read as a stream (read only)."""
+    path = table_path(base_dir, table)
+    if is_folder(spark, path):
+        return read_landed(spark, path, EVENT_SCHEMA, "parquet")
     return read_landed(spark, base_dir, EVENT_SCHEMA, "parquet", path_glob=f"{table}.parquet")
 
 

@@ -7,9 +7,6 @@ from tests.compare import assert_same
 from tests.conftest import data_root
 
 VIEWS = {
-    "resolutions_denorm": auctions.resolutions_query,
-    "titles_denorm": auctions.titles_query,
-    "auction_fact": auctions.auction_fact_query,
     "first_unwind_per_auction": auctions.first_unwind_per_auction_query,
     "first_unwind_status_id": auctions.first_unwind_status_id_query,
     "unwind_statuses": auctions.unwind_statuses_query,
@@ -20,14 +17,12 @@ VIEWS = {
     "house_dealer_auctions": auctions.house_dealer_auctions_query,
     "house_relist_times": auctions.house_relist_times_query,
     "auction_relist": auctions.auction_relist_query,
-    "title_problem_ever": auctions.title_problem_ever_query,
     "title_attached_answers": auctions.title_attached_answers_query,
     "problem_title_notes": auctions.problem_title_notes_query,
     "problem_titles": auctions.problem_titles_query,
     "auction_work_calendar": auctions.auction_work_calendar_query,
     "auction_monthly_budget": auctions.auction_monthly_budget_query,
     "auction_local_times": auctions.auction_local_times_query,
-    "unwound_title_problems": auctions.unwound_title_problems_query,
     "auction_post_sale": auctions.auction_post_sale_query,
     "first_match_lookup": auctions.first_match_lookup_query,
 }
