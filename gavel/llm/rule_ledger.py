@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm.common import WORD
+from gavel.llm.common import WORD, staged
 from gavel.sources.tables import read_table
 
 SYMBOLS = r"[#*$%&|<>]+"
@@ -85,12 +85,14 @@ def _measured(documents: DataFrame) -> DataFrame:
 def ledger(documents: DataFrame) -> DataFrame:
     """One row per document: its columns but text, the measurements and ``failed_rules``.
 
+    The ledger is written out, so policies and ablations never evaluate a rule again.
+
     A null text counts as empty and so fails ``too_short``. Columns that bear
     the name of a measurement are replaced.
     """
     rows = _measured(documents.drop(*MEASURES, "failed_rules"))
     bits = [F.when(F.expr(fails), F.lit(1 << i)).otherwise(F.lit(0)) for i, (_, fails) in enumerate(RULES)]
-    return rows.withColumn("failed_rules", sum(bits[1:], bits[0]).cast("long")).drop("text")
+    return staged(rows.withColumn("failed_rules", sum(bits[1:], bits[0]).cast("long")).drop("text"), "rule_ledger")
 
 
 def mask(rules: Iterable[str]) -> int:
