@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from gavel.functions.iso import iso_date, iso_utc_datetime
 from gavel.functions.records import clean_records, clean_value, invalid_date_fields
 from gavel.functions.text import scrub_text
+from gavel.operators.denorm import top_per_key
 from gavel.session import run_dir
-from gavel.sources.files import append_table
+from gavel.sources.files import append_table, replace_partitions
 from gavel.sources.tables import Tables
 
 log = logging.getLogger("gavel")
@@ -77,6 +79,26 @@ def array_clean(invoices: DataFrame) -> DataFrame:
     )
 
 
+def open_receivables(invoices: DataFrame, as_of: dt.date = DEFAULT_INGEST_DATE) -> DataFrame:
+    """Open and overdue balance per customer and currency, each record counted in its latest version.
+
+    A record whose latest version is settled is not open, whatever older
+    versions say. A record without a due date is never overdue.
+    """
+    versions = invoices.select(
+        "id", "balance", "currency", F.col("customer_ref.value").alias("customer_id"),
+        iso_date(F.col("due_date")).alias("due"), iso_utc_datetime(F.col("updated_at")).alias("updated"),
+    )
+    order = [F.col("updated").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in ("balance", "due", "customer_id", "currency")]]
+    overdue = F.when(F.col("due") < F.lit(as_of), F.col("balance")).otherwise(0.0)
+    return top_per_key(versions, "id", order).where("balance > 0").groupBy("customer_id", "currency").agg(
+        F.count("*").alias("open_records"),
+        F.sum("balance").alias("open_balance"),
+        F.sum(overdue).alias("overdue_balance"),
+        F.min("due").alias("oldest_due_date"),
+    )
+
+
 def load_entities(
     records: DataFrame,
     table_path: str,
@@ -84,20 +106,26 @@ def load_entities(
     ingest_date: dt.date = DEFAULT_INGEST_DATE,
     date_fields: dict[str, str] = INVOICE_DATE_FIELDS,
     key: str = "id",
+    load_id: str | None = None,
 ) -> dict[str, int]:
     """Cleans ``records`` and appends the valid ones to ``table_path``.
 
     The table is created if absent, partitioned by ``ingest_date``, and keeps
     its schema afterwards. Every valid row is written (no batching limit, no
     skipped first row); a failed write fails the job. Invalid records go to
-    ``quarantine_path`` as (key, field, value, ingest_date) rows. Returns the
-    row counts, which are also logged (zero included).
+    ``quarantine_path`` as (key, field, value, ingest_date, load_id) rows. Returns
+    the row counts, which are also logged (zero included).
+
+    The valid rows are appended last. So a load that failed has loaded nothing,
+    and trying it again under the same ``load_id`` replaces what it set aside.
     """
     cleaned = clean_records(records, date_fields)
     valid = cleaned.filter(F.col("is_valid")).drop("is_valid").withColumn("ingest_date", F.lit(ingest_date))
+    bad = invalid_date_fields(records, key, date_fields).withColumns(
+        {"ingest_date": F.lit(ingest_date), "load_id": F.lit(load_id or f"load-{uuid.uuid4().hex}")}
+    )
+    quarantined = replace_partitions(bad, quarantine_path, ["ingest_date", "load_id"], label="entity_quarantine")
     loaded = append_table(valid, table_path, ["ingest_date"], label="entity_load")
-    bad = invalid_date_fields(records, key, date_fields).withColumn("ingest_date", F.lit(ingest_date))
-    quarantined = append_table(bad, quarantine_path, ["ingest_date"], label="entity_quarantine")
     log.info("entity_load: %d rows loaded, %d date fields quarantined", loaded, quarantined)
     return {"loaded": loaded, "quarantined": quarantined}
 
@@ -139,6 +167,10 @@ def array_clean_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return array_clean(Tables(spark, base_dir)["invoices"])
 
 
+def open_receivables_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return open_receivables(Tables(spark, base_dir)["invoices"])
+
+
 def entity_load_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loads the invoices into a fresh day-partitioned table and returns its rows."""
     root = run_dir(spark, "entity_load")

@@ -31,7 +31,7 @@ from gavel.operators.denorm import (
     with_all_matches,
 )
 from gavel.session import run_dir
-from gavel.sources.files import overwrite_table
+from gavel.sources.files import publish_table, read_published
 from gavel.sources.tables import Tables
 
 # Dealer that relists unwound vehicles (the house dealer).
@@ -521,7 +521,8 @@ def first_match_lookup_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def denorm_refresh(spark: SparkSession, base_dir: str, target_dir: str) -> DataFrame:
     """Rebuilds and publishes ``titles``, ``resolutions`` and ``auction_fact``
-    below ``target_dir``, replacing their previous contents.
+    below ``target_dir``, each as a new version that replaces the previous one
+    for readers once it is complete (see ``read_published``).
 
     The fact is built from the titles and resolutions just published, which
     also cuts the lineage between the three writes. Returns one row per table
@@ -530,22 +531,22 @@ def denorm_refresh(spark: SparkSession, base_dir: str, target_dir: str) -> DataF
     t = Tables(spark, base_dir)
     target = target_dir.rstrip("/")
     paths = {name: f"{target}/{name}" for name in ("titles", "resolutions", "auction_fact")}
-    overwrite_table(
+    publish_table(
         titles_denorm(t["auctions"], t["title"], t["title_note"], t["condition_report_answers"]), paths["titles"], "titles"
     )
-    overwrite_table(resolutions_denorm(t["auctions"], t["auction_status"]), paths["resolutions"], "resolutions")
+    publish_table(resolutions_denorm(t["auctions"], t["auction_status"]), paths["resolutions"], "resolutions")
     fact = auction_fact(
         t["auctions"],
         t["working_day_counts"],
         t["kpi_monthly_values"],
-        spark.read.parquet(paths["titles"]),
-        spark.read.parquet(paths["resolutions"]),
+        read_published(spark, paths["titles"]),
+        read_published(spark, paths["resolutions"]),
         t["arbs"],
         t["transportation"],
     )
-    overwrite_table(fact, paths["auction_fact"], "auction_fact")
+    publish_table(fact, paths["auction_fact"], "auction_fact")
     counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        read_published(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name, path in paths.items()
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])

@@ -9,15 +9,12 @@ ships one row per task.
 Merging interval batches into a keyed table keeps, per user, the higher
 ranked of the stored and the incoming record. That merge is associative and
 commutative, so merging intervals one at a time, in any grouping, or merging
-the same interval twice all leave the same table; a backfill merges a whole
-span in one job.
+the same interval twice all leave the same table; a backfill merges many
+intervals in one job.
 """
 
 from __future__ import annotations
 
-import logging
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +22,15 @@ from gavel.operators.denorm import top_per_key
 from gavel.operators.intervals import in_span
 from gavel.plans.exports import DEFAULT_SPAN
 from gavel.session import run_dir
-from gavel.sources.files import overwrite_table, path_exists
+from gavel.sources.files import publish_table, read_published
 from gavel.sources.schemas import PEOPLE_SCHEMA
 from gavel.sources.tables import Tables
 
-log = logging.getLogger("gavel")
-
 PROFILE_COLUMNS = PEOPLE_SCHEMA.fieldNames()
 # Columns ranking profile versions, highest first; nulls rank lowest.
 PROFILE_RANK_COLUMNS = ["time", "last_seen", "properties", "labels"]
+# Intervals that one merge takes: two days.
+BATCH_MS = 2 * 86_400_000
 
 
 def profile_rank():
@@ -45,40 +42,29 @@ def current_profiles(people: DataFrame) -> DataFrame:
     return top_per_key(people.select(*PROFILE_COLUMNS), "distinct_id", profile_rank())
 
 
-def _pointer(table_root: str) -> str:
-    return f"{table_root.rstrip('/')}/_current"
-
-
-def read_keyed_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The current version of a keyed profile table, or None if never written."""
-    pointer = _pointer(table_root)
-    if not path_exists(spark, pointer):
-        return None
-    version = spark.read.text(pointer).first()[0]
-    return spark.read.parquet(f"{table_root.rstrip('/')}/{version}")
-
-
 def merge_profiles(spark: SparkSession, table_root: str, incoming: DataFrame) -> DataFrame:
-    """Merges ``incoming`` profile records into the keyed table at ``table_root``.
+    """Merges ``incoming`` profile records into the keyed table at ``table_root`` and returns the table.
 
     New users are inserted, users with a higher-ranked incoming record are
-    updated, others keep their row. Each merge writes a new version and then
-    moves the ``_current`` pointer, so readers never see a half-written
-    table and a failed merge leaves the previous version current.
+    updated, others keep their row. Each merge publishes a new version, so
+    readers never see a half-written table and a failed merge leaves the
+    previous version current.
     """
-    current = read_keyed_table(spark, table_root)
+    current = read_published(spark, table_root)
     rows = incoming.select(*PROFILE_COLUMNS)
     if current is not None:
         rows = current.select(*PROFILE_COLUMNS).unionByName(rows)
-    version = f"v-{uuid.uuid4().hex}"
-    overwrite_table(current_profiles(rows), f"{table_root.rstrip('/')}/{version}", label="profile_merge")
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(_pointer(table_root))
-    return spark.read.parquet(f"{table_root.rstrip('/')}/{version}")
+    publish_table(current_profiles(rows), table_root, label="profile_merge")
+    return read_published(spark, table_root)
 
 
-def upsert_span(spark: SparkSession, people: DataFrame, table_root: str, start_ms: int, end_ms: int) -> DataFrame:
-    """Merges every interval of ``[start_ms, end_ms)`` (by ``time``) into the table."""
-    return merge_profiles(spark, table_root, in_span(people, "time", start_ms, end_ms))
+def upsert_span(
+    spark: SparkSession, people: DataFrame, table_root: str, start_ms: int, end_ms: int, batch_ms: int = BATCH_MS
+) -> DataFrame:
+    """Merges every interval of ``[start_ms, end_ms)`` (by ``time``) into the table, in batches of intervals in time order."""
+    for start in range(start_ms, end_ms, batch_ms):
+        table = merge_profiles(spark, table_root, in_span(people, "time", start, min(start + batch_ms, end_ms)))
+    return table
 
 
 # --------------------------------------------------------------------------

@@ -168,12 +168,33 @@ def replace_partitions(
     return rows
 
 
-def overwrite_table(df: DataFrame, path: str, label: str = "publish") -> int:
-    """Replaces the whole table at ``path`` with ``df``."""
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the table's complete versions, lowest first."""
+    pattern, fs = _hadoop_path(spark, f"{path.rstrip('/')}/v-*/_SUCCESS")
+    return sorted(int(found.getPath().getParent().getName()[2:]) for found in fs.globStatus(pattern) or [])
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a published table, or None if there is none."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(f"{path.rstrip('/')}/v-{versions[-1]}") if versions else None
+
+
+def publish_table(df: DataFrame, path: str, label: str = "publish") -> int:
+    """Publishes ``df`` as the next version of the table at ``path``; returns its number of rows.
+
+    A version counts only once Spark has marked its write as complete, so
+    readers keep the previous one until then, and also after a failed write.
+    Earlier versions stay until the owner of the folder removes them.
+    """
+    root, spark = path.rstrip("/"), df.sparkSession
+    number = (_versions(spark, root) or [0])[-1] + 1
+    while path_exists(spark, f"{root}/v-{number}"):  # left by a failed write
+        number += 1
     df, obs = counted(df, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(f"{root}/v-{number}")
     rows = int(obs.get["rows"])
-    log.info("%s: %d rows published to %s", label, rows, path)
+    log.info("%s: %d rows published to %s", label, rows, root)
     return rows
 
 

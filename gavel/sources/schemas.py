@@ -42,4 +42,7 @@ EXPORTED_PEOPLE_SCHEMA = StructType(
     ]
 )
 
+# Tables that hold a landed feed; a file of other types fails the read.
+FEEDS = {"raw_events": EVENT_SCHEMA, "people": PEOPLE_SCHEMA}
+
 INTERVAL_COLUMN = "interval_start"

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gavel.sources.schemas import FEEDS
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -24,11 +26,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: StructType
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, base)["auctions"]``."""
+    """Lazy accessor: ``Tables(spark, base)["auctions"]``. Feeds are read under their declared schema."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        return read_table(self.spark, self.base_dir, name, FEEDS.get(name))
