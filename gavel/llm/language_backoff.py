@@ -13,8 +13,8 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ from gavel.sources.tables import read_table
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 4
 UNDETERMINED = "und"
+# Unseen words whose gains a task remembers, and words of a text that are summed at a time.
+REMEMBERED = 1 << 17
+CHUNK = 1 << 16
 
 
 def ngrams(word: str, n: int) -> list[str]:
@@ -79,18 +82,47 @@ class BackoffModel:
                 return list(sums.items())
         return []
 
-    def predict(self, text: str | None, lookup) -> tuple[str, float]:
-        words = Counter(LETTERS.findall((text or "").lower()))
+    def predict(self, text: str | None, gains: Gains) -> tuple[str, float]:
+        words = LETTERS.findall((text or "").lower())
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        scores = [0.0] * len(self.languages)
-        for word, times in words.items():
-            for lang, gain in lookup(word):
-                scores[lang] += times * gain
+        scores = np.zeros(len(self.languages))
+        for at in range(0, len(words), CHUNK):
+            scores += gains.of(words[at : at + CHUNK])
         # The share of the best language, from mean gains per word sharpened by the square root of the length.
-        scale = 1 / math.sqrt(words.total())
-        best = max(range(len(scores)), key=scores.__getitem__)
-        return self.languages[best], 1 / sum(math.exp((s - scores[best]) * scale) for s in scores)
+        best = int(scores.argmax())
+        return self.languages[best], float(1 / np.exp((scores - scores[best]) / math.sqrt(len(words))).sum())
+
+
+class Gains(dict):
+    """The known words and the unseen ones met lately, each with its row in a table of what it adds to every language."""
+
+    def __init__(self, model: BackoffModel):
+        super().__init__()
+        self.model = model
+        known = model.known[0]
+        self.table = np.zeros((len(known) + REMEMBERED + CHUNK, len(model.languages)), np.float32)
+        self.known = dict(zip(known, range(len(known)), strict=True))
+        self.update(self.known)
+        at = [(row, lang, gain) for row, found in enumerate(known.values()) for lang, gain in found]
+        if at:
+            rows, languages, gains = zip(*at, strict=True)
+            self.table[rows, languages] = gains
+
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        self.table[row] = 0
+        for lang, gain in self.model.lookup(word):
+            self.table[row, lang] = gain
+        return row
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """The sum over at most ``CHUNK`` words."""
+        if len(self) > len(self.known) + REMEMBERED:
+            self.clear()
+            self.update(self.known)
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return self.table[rows].sum(0, dtype=np.float64)
 
 
 def fit(labelled: DataFrame, max_documents: int = 4000, max_entries: int = 20000) -> BackoffModel:
@@ -123,9 +155,9 @@ def identify(documents: DataFrame, model: BackoffModel) -> DataFrame:
 
     def predict_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         judge = shared.value
-        lookup = lru_cache(maxsize=1 << 17)(judge.lookup)
+        gains = Gains(judge)
         for batch in batches:
-            found = pd.DataFrame([judge.predict(t, lookup) for t in batch["text"]], columns=["lang_pred", "score"])
+            found = pd.DataFrame([judge.predict(t, gains) for t in batch["text"]], columns=["lang_pred", "score"])
             found.insert(0, "doc_id", batch["doc_id"].array)
             yield found
 
