@@ -9,6 +9,7 @@ table cells in aligned columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -58,27 +59,40 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Node("#root", {})]
+        # Open elements per tag, so that deeply nested pages are searched only for what is there.
+        self.counts: Counter[str] = Counter()
+
+    def _close_from(self, depth):
+        self.counts.subtract(node.tag for node in self.open[depth:])
+        del self.open[depth:]
+
+    def parse_marked_section(self, i, report=1):
+        """In HTML, unlike in SGML, everything from ``<![`` to the next ``>`` is a comment."""
+        return self.parse_bogus_comment(i, 0)
 
     def handle_starttag(self, tag, attrs):
-        if tag in ENDS:
-            ended, within = ENDS[tag]
+        ended, within = ENDS.get(tag, ((), ()))
+        if any(self.counts[x] for x in ended):
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth].tag in within:
                     break
                 if self.open[depth].tag in ended:
-                    del self.open[depth:]
+                    self._close_from(depth)
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
+            self.counts[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if not self.counts[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
-                del self.open[depth:]
+                self._close_from(depth)
                 break
             if self.open[depth].tag in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead", "tfoot", "body", "html"):
                 break

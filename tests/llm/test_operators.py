@@ -138,6 +138,9 @@ def test_rendering_follows_layout():
     assert re.sub(r"\n\n(- b)", r"\n\1", html_layout.page_text(page)) == want
     assert html_layout.page_text(None) == html_layout.page_text("") == ""
     assert html_layout.page_text("<div>" * 20_000 + "deep") == "deep"
+    for odd in ("<![if !IE]>", "<![foo[bar]]>", "<![ 1 ]>", "<![CDATA[x]]>", "<!x>", "</>", "</p x>"):
+        assert html_layout.page_text(f"a{odd}b").split() in (["ab"], ["a", "b"])
+    assert html_layout.page_text("a<![") in ("a", "a<![")
 
 
 def labelled(spark):
