@@ -6,7 +6,8 @@ always, and in longer lines also all of the first or all of the second half of
 the rest, so that lines which differ in names or titles share a template. A
 template that recurs across many documents is boilerplate. Its lines are
 dropped everywhere but in the document with the smallest id, which keeps one
-copy of the wording.
+copy of the wording. A line of 50 words or more is a passage that hardly
+recurs by chance, so the same one goes from the second document on.
 
 Only hashes of templates are counted, with partial counts before the shuffle,
 so a line that a third of all documents share is no heavier than any other.
@@ -26,6 +27,9 @@ from gavel.llm.common import staged
 from gavel.sources.tables import read_table
 
 MIN_DOCUMENTS = 10
+# A line of so many tokens is dropped as soon as another document has the same one.
+LONG_TOKENS = 50
+MIN_LONG_DOCUMENTS = 2
 LEADING_TOKENS = 2
 # Tokens from which a line's halves are generalised: each half still fixes ten tokens or so.
 HALVED_TOKENS = 20
@@ -53,12 +57,19 @@ def templates(line: str) -> list[str]:
     return found
 
 
+def _keys(line: str) -> list[int]:
+    """Hashes of the line's templates, which are even, and of a long line's whole wording, which is odd."""
+    tokens = line.split()
+    whole = [_hash(" ".join(tokens)) | 1] if len(tokens) >= LONG_TOKENS else []
+    return [_hash(t) & ~1 for t in templates(line)] + whole
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each document's templates, each once, with the hash of a line that has it."""
     for batch in batches:
         ids, keys, lines = [], [], []
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            found = {(_hash(t), _hash(line)) for line in set((text or "").split("\n")) for t in templates(line)}
+            found = {(key, _hash(line)) for line in set((text or "").split("\n")) for key in _keys(line)}
             ids += [doc_id] * len(found)
             keys += [k for k, _ in found]
             lines += [x for _, x in found]
@@ -69,14 +80,15 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     """doc_id and hash of every line to drop."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     parsed = staged(rows.mapInPandas(_parse_batches, "doc_id long, template long, line long"), "line_templates")
+    least = F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, min(MIN_LONG_DOCUMENTS, min_documents)).otherwise(min_documents)
     counts = parsed.groupBy("template").agg(
         F.count("*").alias("lines"), F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")
     )
     # Several lines of one document can share a template, so the few that recur are counted by document.
-    often = counts.where((F.col("lines") >= min_documents) & (F.col("keeper") < F.col("last"))).select("template", "keeper")
+    often = counts.where((F.col("lines") >= least) & (F.col("keeper") < F.col("last"))).select("template", "keeper")
     found = staged(parsed.join(often, "template"), "recurring_templates")
     by_document = found.select("template", "doc_id").distinct().groupBy("template").count()
-    boilerplate = by_document.where(F.col("count") >= min_documents).select("template")
+    boilerplate = by_document.where(F.col("count") >= least).select("template")
     return found.join(boilerplate, "template").where("doc_id <> keeper").select("doc_id", "line").distinct()
 
 

@@ -117,6 +117,13 @@ def test_recurring_templates_go_but_one_copy_stays(spark):
     assert [(r.text, r.lines_dropped) for r in got[14:]] == [(None, 0), ("", 0)]
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    long, short = prose(60), prose(15)
+    texts = [f"{prose(20)}\n{long}\n{short}" for _ in range(3)]
+    got = line_templates.drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], *(t.replace(f"{long}\n", "") for t in texts[1:])]
+
+
 def test_benchmark_items_are_found_exact_and_changed(spark):
     items = [prose(40) for _ in range(20)]
     changed = items[3].split()
