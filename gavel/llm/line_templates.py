@@ -1,10 +1,13 @@
 """Drops recurring lines by log templates: a fixed-depth tree of token count, leading tokens and leaf.
 
 A line's path in the tree is its number of tokens, then its first tokens, then
-the rest. Variable fields are generalised to a wildcard: tokens with a digit
-always, and in longer lines also all of the first or all of the second half of
-the rest, so that lines which differ in names or titles share a template. A
-template that recurs across many documents is boilerplate. Its lines are
+the rest. Variable fields are generalised to a wildcard: tokens with a digit,
+and in longer lines also all of the first or all of the second half of the
+rest, so that lines which differ in names or titles share a template. This
+holds only where enough words stay fixed. Other lines, such as table rows,
+dates and prices, carry data and are compared as they are.
+
+A template that recurs across many documents is boilerplate. Its lines are
 dropped everywhere but in the document with the smallest id, which keeps one
 copy of the wording. A line of 50 words or more is a passage that hardly
 recurs by chance, so the same one goes from the second document on.
@@ -33,8 +36,11 @@ MIN_LONG_DOCUMENTS = 2
 LEADING_TOKENS = 2
 # Tokens from which a line's halves are generalised: each half still fixes ten tokens or so.
 HALVED_TOKENS = 20
+# A template fixes so many words at least, and no fewer words than other tokens.
+FIXED_WORDS = 3
 WILDCARD = "<*>"
 VARIABLE = re.compile(r"\S*\d\S*")
+LETTER = re.compile(r"[^\W\d_]")
 
 
 def _hash(text: str) -> int:
@@ -43,24 +49,36 @@ def _hash(text: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _worded(tokens: list[str]) -> bool:
+    """Whether the tokens of a template fix enough words to tell a wording by."""
+    least = max(FIXED_WORDS, len(tokens) / 2)
+    # Tokens of letters alone mostly suffice, and are counted much faster.
+    return sum(map(str.isalpha, tokens)) >= least or sum(1 for token in tokens if LETTER.search(token)) >= least
+
+
 def templates(line: str) -> list[str]:
     """The templates the line belongs to, the most specific first; none for a blank line."""
     tokens = VARIABLE.sub(WILDCARD, line).split()
     if not tokens:
         return []
+    if not _worded(tokens):
+        return [f"{len(tokens)}\n{' '.join(line.split())}"]
     path = f"{len(tokens)}\n{' '.join(tokens[:LEADING_TOKENS])}\n"
     rest = tokens[LEADING_TOKENS:]
     found = [path + " ".join(rest)]
     if len(tokens) >= HALVED_TOKENS:
         half = len(rest) // 2
-        found += [f"{path}{' '.join(rest[:half])} {WILDCARD}", f"{path}{WILDCARD} {' '.join(rest[half:])}"]
+        if _worded(tokens[: LEADING_TOKENS + half]):
+            found.append(f"{path}{' '.join(rest[:half])} {WILDCARD}")
+        if _worded(tokens[:LEADING_TOKENS] + rest[half:]):
+            found.append(f"{path}{WILDCARD} {' '.join(rest[half:])}")
     return found
 
 
 def _keys(line: str) -> list[int]:
     """Hashes of the line's templates, which are even, and of a long line's whole wording, which is odd."""
     tokens = line.split()
-    whole = [_hash(" ".join(tokens)) | 1] if len(tokens) >= LONG_TOKENS else []
+    whole = [_hash(" ".join(tokens)) | 1] if len(tokens) >= LONG_TOKENS and _worded(tokens) else []
     return [_hash(t) & ~1 for t in templates(line)] + whole
 
 

@@ -124,6 +124,12 @@ def test_long_lines_go_from_the_second_document_on(spark):
     assert [r.text for r in got] == [texts[0], *(t.replace(f"{long}\n", "") for t in texts[1:])]
 
 
+def test_lines_of_data_stay(spark):
+    rows = [f"{i} {i * 7} {i * 31}\n| {i} | {i + 1} | {i + 2} |\nTotal: {i}.50\n" + " ".join(f"{i}{k}" for k in range(30)) for i in range(14)]
+    got = line_templates.drop_recurring_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == rows
+
+
 def test_benchmark_items_are_found_exact_and_changed(spark):
     items = [prose(40) for _ in range(20)]
     changed = items[3].split()
