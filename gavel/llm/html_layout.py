@@ -34,6 +34,7 @@ ENDS = {
 }
 ENDS = {tag: (frozenset(ended.split()), frozenset(within.split())) for tag, (ended, within) in ENDS.items()}
 ENDS |= {tag: (frozenset({"p"}), frozenset("td th li button table".split())) for tag in BLOCKS - ENDS.keys() - {"html", "body"}}
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -70,7 +71,14 @@ class TreeBuilder(HTMLParser):
         """In HTML, unlike in SGML, everything from ``<![`` to the next ``>`` is a comment."""
         return self.parse_bogus_comment(i, 0)
 
+    def _leave_head(self):
+        """Closes an open head before something that may not stand in it."""
+        if self.open[-1].tag == "head":
+            self._close_from(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._leave_head()
         ended, within = ENDS.get(tag, ((), ()))
         if any(self.counts[x] for x in ended):
             for depth in range(len(self.open) - 1, 0, -1):
@@ -98,6 +106,8 @@ class TreeBuilder(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if data.strip(" \t\n\r\f"):
+            self._leave_head()
         self.open[-1].children.append(data)
 
 

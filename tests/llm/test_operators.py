@@ -156,6 +156,12 @@ def test_rendering_follows_layout():
     assert html_layout.page_text("a<![") in ("a", "a<![")
 
 
+def test_head_ends_where_the_body_begins():
+    for page in ("<head><title>x</title><h1>Hi</h1><p>Text", "<html><head><meta charset=utf-8>\n<style>p {}</style>\n<p>Hi</head><p>Text"):
+        assert html_layout.page_text(page) == "Hi\n\nText"
+    assert html_layout.page_text("<head><title>x</title>Hi <b>you</b>") == "Hi you"
+
+
 def labelled(spark):
     """Plain texts, and texts that shout, repeat themselves and hold insults; made up for the test."""
     good = [prose(150) for _ in range(150)]
