@@ -34,6 +34,12 @@ ENDS = {
 }
 ENDS = {tag: (frozenset(ended.split()), frozenset(within.split())) for tag, (ended, within) in ENDS.items()}
 ENDS |= {tag: (frozenset({"p"}), frozenset("td th li button table".split())) for tag in BLOCKS - ENDS.keys() - {"html", "body"}}
+# The parts of a table, each with the elements that may hold it.
+TABLE_PARTS = {
+    "caption": "table", "colgroup": "table", "col": "table colgroup", "thead": "table", "tbody": "table", "tfoot": "table",
+    "tr": "table thead tbody tfoot", "td": "table thead tbody tfoot tr", "th": "table thead tbody tfoot tr",
+}
+TABLE_PARTS = {tag: frozenset(holders.split()) for tag, holders in TABLE_PARTS.items()}
 IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -76,9 +82,48 @@ class TreeBuilder(HTMLParser):
         if self.open[-1].tag == "head":
             self._close_from(len(self.open) - 1)
 
+    def _table(self):
+        """Depth of the table that is open outside of its cells and caption; 0 if there is none."""
+        depth = len(self.open) - 1
+        if self.counts["table"]:
+            while self.open[depth].tag in TABLE_PARTS["td"] - {"table"}:
+                depth -= 1
+        return depth if self.open[depth].tag == "table" else 0
+
+    def _append(self, child):
+        """Adds to the innermost open element. What stands in a table but in no cell is shown before the table."""
+        if depth := self._table():
+            # An open table is the last child of the element around it.
+            self.open[depth - 1].children.insert(-1, child)
+        else:
+            self.open[-1].children.append(child)
+
+    def _open_part(self, tag, attrs):
+        """Opens a part of the innermost table, whatever else was left open there; a cell gets a row if it has none."""
+        depth = len(self.open) - 1
+        while self.open[depth].tag not in TABLE_PARTS[tag]:
+            depth -= 1
+        self._close_from(depth + 1)
+        if tag in ("td", "th") and self.open[-1].tag != "tr":
+            self._open_part("tr", [])
+        node = Node(tag, dict(attrs))
+        self.open[-1].children.append(node)
+        # Columns hold nothing to show, so they need not stay open.
+        if tag not in ("col", "colgroup"):
+            self.open.append(node)
+            self.counts[tag] += 1
+
     def handle_starttag(self, tag, attrs):
         if tag not in IN_HEAD:
             self._leave_head()
+        if tag in TABLE_PARTS and self.counts["table"]:
+            self._open_part(tag, attrs)
+            return
+        if tag in ("table", "form") and (depth := self._table()):
+            # A form around rows does not hold them, and a table outside of a cell ends the one before.
+            if tag == "form":
+                return
+            self._close_from(depth)
         ended, within = ENDS.get(tag, ((), ()))
         if any(self.counts[x] for x in ended):
             for depth in range(len(self.open) - 1, 0, -1):
@@ -87,7 +132,7 @@ class TreeBuilder(HTMLParser):
                 if self.open[depth].tag in ended:
                     self._close_from(depth)
         node = Node(tag, dict(attrs))
-        self.open[-1].children.append(node)
+        self._append(node)
         if tag not in VOID:
             self.open.append(node)
             self.counts[tag] += 1
@@ -108,7 +153,9 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if data.strip(" \t\n\r\f"):
             self._leave_head()
-        self.open[-1].children.append(data)
+            self._append(data)
+        else:
+            self.open[-1].children.append(data)
 
 
 class Page:

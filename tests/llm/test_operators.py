@@ -162,6 +162,19 @@ def test_head_ends_where_the_body_begins():
     assert html_layout.page_text("<head><title>x</title>Hi <b>you</b>") == "Hi you"
 
 
+def test_tables_keep_text_outside_of_their_rows():
+    rows = "<tr><td>a<td>b</tr>"
+    for table, want in (
+        (f"{rows}<td>c<td>d", "a  b\nc  d"),
+        (f"{rows}<form hidden><tr><td>c</td><td>d</td></tr></form>", "a  b\nc  d"),
+        (f"{rows}between<tr><td>c<td>d", "between\n\na  b\nc  d"),
+        (f"<colgroup><col>{rows}<div>between<tr>own<td>c<td>d", "between\nown\n\na  b\nc  d"),
+        (f"{rows}<table><tr><td>c", "a  b\n\nc"),
+        (f"<tr><td>a<td><table>{rows}between</table>", "a\nbetween\n\na  b"),
+    ):
+        assert html_layout.page_text(f"<table>{table}</table>") == want
+
+
 def labelled(spark):
     """Plain texts, and texts that shout, repeat themselves and hold insults; made up for the test."""
     good = [prose(150) for _ in range(150)]
