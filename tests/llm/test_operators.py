@@ -142,6 +142,13 @@ def test_benchmark_items_are_found_exact_and_changed(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(10, 0), (20, 3)]
 
 
+def test_benchmark_items_are_found_among_repeated_words(spark):
+    items = [prose(16) for _ in range(5)]
+    texts = [prose(300) for _ in range(60)] + [f"{'again ' * 64}{items[2]}{' again' * 64}"]
+    found = latent_decontam.find_leaks(documents(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(60, 2)]
+
+
 def test_rendering_follows_layout():
     page = """<head><title>x</title></head><h1>Head &amp; more</h1><p>One <b>two</b>
     three<p>Four<br>five<ul><li><p>a</p><li>b<ol><li>c</ol></ul><table><tr><th>Name<th>Qty<tr><td>Fig<td>2</table>
