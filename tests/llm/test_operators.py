@@ -149,6 +149,15 @@ def test_benchmark_items_are_found_among_repeated_words(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(60, 2)]
 
 
+def test_benchmark_items_are_found_in_many_copies(spark):
+    item = prose(16)
+    benchmark = spark.createDataFrame([(1, item), (2, prose(30))], "item_id long, text string")
+    texts = [prose(int(n)) for n in RNG.integers(8, 31, 60)] + [item] * 20 + [f"{prose(12)} {item} {prose(12)}" for _ in range(10)]
+    for table, want in ((texts, range(60, 90)), ([item], [0])):
+        found = latent_decontam.find_leaks(documents(spark, table), benchmark).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1) for i in want]
+
+
 def test_rendering_follows_layout():
     page = """<head><title>x</title></head><h1>Head &amp; more</h1><p>One <b>two</b>
     three<p>Four<br>five<ul><li><p>a</p><li>b<ol><li>c</ol></ul><table><tr><th>Name<th>Qty<tr><td>Fig<td>2</table>
