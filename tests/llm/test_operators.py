@@ -158,6 +158,11 @@ def test_benchmark_items_are_found_in_many_copies(spark):
         assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1) for i in want]
 
 
+def test_runs_and_documents_are_counted(spark):
+    seen, runs, size = latent_decontam.run_frequencies(documents(spark, ["a " * 40, "a b", ""]))
+    assert (sorted(seen[seen > 0]), runs, size) == ([1, 4], 4, 3)
+
+
 def test_rendering_follows_layout():
     page = """<head><title>x</title></head><h1>Head &amp; more</h1><p>One <b>two</b>
     three<p>Four<br>five<ul><li><p>a</p><li>b<ol><li>c</ol></ul><table><tr><th>Name<th>Qty<tr><td>Fig<td>2</table>
