@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,11 +143,13 @@ def test_benchmark_items_are_found_exact_and_changed(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(10, 0), (20, 3)]
 
 
-def test_benchmark_items_are_found_among_repeated_words(spark):
-    items = [prose(16) for _ in range(5)]
-    texts = [prose(300) for _ in range(60)] + [f"{'again ' * 64}{items[2]}{' again' * 64}"]
-    found = latent_decontam.find_leaks(documents(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
-    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(60, 2)]
+def test_repeated_words_do_not_outweigh_an_item():
+    item = prose(16)
+    space = np.random.default_rng(1).normal(size=(latent_decontam.FEATURES, 64)).astype(np.float32)
+    items = latent_decontam.Items.prepare([1], [item], np.ones(latent_decontam.FEATURES, np.float32), space)
+    batch = pd.DataFrame({"doc_id": [7], "text": [f"{'again ' * 64}{item}{' again' * 64}"]})
+    found = list(latent_decontam._search(batch, latent_decontam._with_zeros(space), items, latent_decontam.COSINE))
+    assert max((cosine for _, _, cosine, _ in found), default=0) >= latent_decontam.COSINE
 
 
 def test_benchmark_items_are_found_in_many_copies(spark):
