@@ -4,7 +4,8 @@ A record file holds one record after another, all numbers little-endian:
 
     8 bytes   length of the payload in bytes
     4 bytes   masked CRC-32 of those 8 bytes
-    payload   the document's token ids, 4 bytes each, the end id last
+    payload   the document's token ids, the end id last; 2 bytes each if the
+              tokenizer has at most 65,536 ids, else 4
     4 bytes   masked CRC-32 of the payload
 
 A mask keeps the checksum of data that itself holds checksums from being weak:
@@ -25,7 +26,7 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,11 +43,13 @@ from gavel.sources.tables import read_table
 MASK_DELTA = 0xA282EAD8
 LENGTH, CHECKSUM = struct.Struct("<Q"), struct.Struct("<I")
 HEAD = LENGTH.size + CHECKSUM.size
-INDEX = "doc_id long, shard int, file string, offset long, n_bytes long, first_token long, n_tokens long"
+INDEX = "doc_id long, shard int, file string, offset long, n_bytes long, first_token long, n_tokens long, id_bytes int"
+INDEX_COLUMNS = [field.split()[0] for field in INDEX.split(", ")]
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Byte-level BPE never joins what precedes a blank and a word with that blank, so texts can be cut there.
-SAFE_CUT = re.compile(r"(?= \w)")
+# Pieces of text that byte-level BPE encodes alike wherever they stand: letters and digits with the blank before
+# them, or anything else up to such a blank. What follows an apostrophe or white space directly can depend on it.
+PIECE = re.compile(r" ?[^\W_]+|(?:(?! [^\W_])[\W_])+(?:(?<=['\s])[^\W_]+)?")
 # Pieces of text whose ids a Python worker remembers, and characters encoded at a time.
 REMEMBERED = 1 << 19
 CHARACTERS = 1 << 20
@@ -80,7 +83,8 @@ class Encoder:
     """Turns texts into the bytes of their token ids.
 
     Equal pieces of text are encoded once, if the tokenizer is of a kind that
-    treats the pieces alike in any text; other tokenizers get every text whole.
+    treats the pieces alike in any text; other tokenizers get every text whole,
+    and so does each one a text that holds a token added to the vocabulary.
     """
 
     def __init__(self, definition: str):
@@ -93,18 +97,19 @@ class Encoder:
             and split.get("use_regex", True)
             and not split.get("add_prefix_space")
             and not parts.get("normalizer")
-            and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in parts["added_tokens"])
         )
+        self.added = [token["content"] for token in parts.get("added_tokens") or []]
+        self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [np.array(e.ids, f"<u{self.id_bytes}").tobytes() for e in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.in_pieces:
             return self._encode(texts)
-        pieces = [SAFE_CUT.split(text) for text in texts]
+        pieces = [[text] if any(token in text for token in self.added) else PIECE.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         unseen = list(set().union(*pieces).difference(self.known))
@@ -152,11 +157,12 @@ def write_records(documents: DataFrame, tokenizer: str, path: str, end_id: int =
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
-    end = CHECKSUM.pack(end_id)
     folder = f"{path.rstrip('/')}/records"
 
     def write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(shared.value)
+        width = encoder.id_bytes
+        end = end_id.to_bytes(width, "little")
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
         out, offset, first = None, 0, 0
@@ -171,11 +177,11 @@ def write_records(documents: DataFrame, tokenizer: str, path: str, end_id: int =
                     for ids in encoder.encode(texts):
                         record = frame(ids + end)
                         out.write(record)
-                        n_tokens = len(ids) // 4 + 1
+                        n_tokens = len(ids) // width + 1
                         rows.append((offset, len(record), first, n_tokens))
                         offset, first = offset + len(record), first + n_tokens
                 found = pd.DataFrame(rows, columns=["offset", "n_bytes", "first_token", "n_tokens"])
-                yield found.assign(doc_id=batch["doc_id"].array, shard=shard, file=name)[INDEX_COLUMNS]
+                yield found.assign(doc_id=batch["doc_id"].array, shard=shard, file=name, id_bytes=width)[INDEX_COLUMNS]
         finally:
             if out is not None:
                 out.close()
@@ -187,16 +193,13 @@ def write_records(documents: DataFrame, tokenizer: str, path: str, end_id: int =
     return read_index(spark, path)
 
 
-INDEX_COLUMNS = [field.split()[0] for field in INDEX.split(", ")]
-
-
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The index of the records below ``path``: any selection of its rows, in any order, can be read."""
     return spark.read.schema(INDEX).parquet(f"{path.rstrip('/')}/index")
 
 
 def read_records(index: DataFrame, path: str) -> DataFrame:
-    """The index rows with ``ids``, the record's token ids as little-endian bytes.
+    """The index rows with ``ids``, the record's token ids as little-endian numbers of 4 bytes.
 
     Records are read in the order of the rows, each by its offset, and checked
     against both of their checksums. A broken record stops the job.
@@ -208,14 +211,15 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
         name, source = None, None
         for batch in batches:
             found = []
-            for file, offset, n_bytes in batch[["file", "offset", "n_bytes"]].itertuples(index=False):
+            for file, offset, n_bytes, width in batch[["file", "offset", "n_bytes", "id_bytes"]].itertuples(index=False):
                 if file != name:
                     if source is not None:
                         source.close()
                     name, source = file, store.open_input_file(f"{root}/{file}")
                 if source.tell() != offset:
                     source.seek(offset)
-                found.append(unframe(source.read(n_bytes)))
+                ids = np.frombuffer(unframe(source.read(n_bytes)), f"<u{width}")
+                found.append(ids.astype("<u4").tobytes())
             yield batch.assign(ids=found)
         if source is not None:
             source.close()

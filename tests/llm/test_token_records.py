@@ -12,7 +12,7 @@ from gavel.llm.token_records import Encoder, frame, read_records, unframe, with_
 
 TEXTS = [
     "plain words and more words", None, "", " ", "tabs\tand  two blanks \n\n next line ", "don't we'll it's 12,5% _x_ __",
-    "été 中文 \U0001f600    wide blank", "<|endoftext|> inside <|endoftext|>x", "word " * 200_000, "a \x1c b \x85 c᠎ d", "same", "same",
+    "a,'s b.\n\nThe \n\nThe 'll x'sx ''t \tq \u0301e \u00b2\u00bd5 .'s", "été 中文 \U0001f600    wide blank", "<|endoftext|> inside <|endoftext|>x", "word " * 200_000, "a \x1c b \x85 c᠎ d", "same", "same",
 ]
 
 
@@ -26,12 +26,12 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(definition):
     encoder, whole = Encoder(definition), Tokenizer.from_str(definition)
     assert encoder.in_pieces
     texts = [t for t in TEXTS if t is not None]
-    want = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    want = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u2").tobytes() for t in texts]
     assert encoder.encode(texts) == want == encoder.encode(texts)
 
 
 def test_records_hold_the_ids_of_every_document(spark, scratch, definition):
-    rows = [(7 * i % 12, t, "extra", 3) for i, t in enumerate(TEXTS)] + [(3, "repeated id", "extra", 3), (None, "no id", "extra", 3)]
+    rows = [(7 * i % 13, t, "extra", 3) for i, t in enumerate(TEXTS)] + [(3, "repeated id", "extra", 3), (None, "no id", "extra", 3)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, file string, n_tokens int").repartition(3)
     index = write_records(documents, definition, f"{scratch}/tokens", end_id=0)
     tokenizer = Tokenizer.from_str(definition)
