@@ -50,8 +50,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces of text that byte-level BPE encodes alike wherever they stand: letters and digits with the blank before
 # them, or anything else up to such a blank. What follows an apostrophe or white space directly can depend on it.
 PIECE = re.compile(r" ?[^\W_]+|(?:(?! [^\W_])[\W_])+(?:(?<=['\s])[^\W_]+)?")
-# Pieces of text whose ids a Python worker remembers, and characters encoded at a time.
-REMEMBERED = 1 << 19
+# Pieces of text whose ids a Python worker remembers (half of them for being met lately), and characters encoded at a time.
+REMEMBERED = 3 << 18
 CHARACTERS = 1 << 20
 
 
@@ -101,6 +101,7 @@ class Encoder:
         self.added = [token["content"] for token in parts.get("added_tokens") or []]
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -110,9 +111,11 @@ class Encoder:
         if not self.in_pieces:
             return self._encode(texts)
         pieces = [[text] if any(token in text for token in self.added) else PIECE.findall(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        unseen = list(set().union(*pieces).difference(self.known))
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        missing = set().union(*pieces).difference(self.known)
+        self.known.update((piece, self.older[piece]) for piece in missing.intersection(self.older))
+        unseen = list(missing.difference(self.older))
         self.known.update(zip(unseen, self._encode(unseen), strict=True))
         return [b"".join(map(self.known.__getitem__, text)) for text in pieces]
 
@@ -227,15 +230,15 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
     return index.select(INDEX_COLUMNS).mapInPandas(read_batches, f"{INDEX}, ids binary")
 
 
-def with_start(index: DataFrame) -> DataFrame:
-    """Adds ``start``: how many ids stand before the document over all files.
+def with_start(records: DataFrame, index: DataFrame) -> DataFrame:
+    """Adds ``start`` to rows with the columns of the index: how many ids stand before the document over all files.
 
     Only one row per file goes through a single task.
     """
     files = index.groupBy("shard", "file").agg(F.sum("n_tokens").alias("_size"))
     earlier = W.orderBy("shard").rowsBetween(W.unboundedPreceding, -1)
     starts = files.select("file", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
-    return index.join(starts, "file").withColumn("start", F.col("_before") + F.col("first_token")).drop("_before")
+    return records.join(starts, "file").withColumn("start", F.col("_before") + F.col("first_token")).drop("_before")
 
 
 def token_records_query(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -249,4 +252,4 @@ def token_records_query(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
         index = write_records(read_table(spark, sf_dir, "documents"), file.read(), path)
     records = read_records(index, path)
     sums = records.withColumn("ids_crc32", F.crc32("ids")).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
-    return with_start(sums.drop("ids")).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return with_start(sums.drop("ids"), index).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gavel.llm import token_records
 from gavel.llm.token_records import Encoder, frame, read_records, unframe, with_start, write_records
 
 TEXTS = [
@@ -30,6 +31,15 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(definition):
     assert encoder.encode(texts) == want == encoder.encode(texts)
 
 
+def test_a_full_memory_keeps_what_was_met_lately(definition, monkeypatch):
+    monkeypatch.setattr(token_records, "REMEMBERED", 8)
+    encoder, whole = Encoder(definition), Tokenizer.from_str(definition)
+    for i in range(30):
+        text = f"the word number {i} of the text"
+        assert encoder.encode([text]) == [np.array(whole.encode(text).ids, "<u2").tobytes()]
+        assert len(encoder.known) + len(encoder.older) < 30
+
+
 def test_records_hold_the_ids_of_every_document(spark, scratch, definition):
     rows = [(7 * i % 13, t, "extra", 3) for i, t in enumerate(TEXTS)] + [(3, "repeated id", "extra", 3), (None, "no id", "extra", 3)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, file string, n_tokens int").repartition(3)
@@ -37,7 +47,7 @@ def test_records_hold_the_ids_of_every_document(spark, scratch, definition):
     tokenizer = Tokenizer.from_str(definition)
     want = sorted((-1 if i is None else i, tuple([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0])) for i, t, _, _ in rows)
     for shuffled in (index, index.orderBy(F.rand(5))):
-        records = with_start(read_records(shuffled, f"{scratch}/tokens")).collect()
+        records = with_start(read_records(shuffled, f"{scratch}/tokens"), index).collect()
         assert sorted((-1 if r.doc_id is None else r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in records) == want
     records.sort(key=lambda r: r.start)
     assert [r.doc_id for r in records] == sorted((r.doc_id for r in records), key=lambda i: -1 if i is None else i)
@@ -46,7 +56,7 @@ def test_records_hold_the_ids_of_every_document(spark, scratch, definition):
 
 def test_no_documents_give_an_empty_index(spark, scratch, definition):
     index = write_records(spark.createDataFrame([], "doc_id long, text string"), definition, f"{scratch}/tokens")
-    assert with_start(read_records(index, f"{scratch}/tokens")).collect() == []
+    assert with_start(read_records(index, f"{scratch}/tokens"), index).collect() == []
 
 
 def test_altered_and_cut_records_are_refused():
