@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # One pattern for both forms: the hyphens of the date decide whether the time has colons. An offset needs a time.
 ISO = (
-    r"^(?=\d{4}-(?!.{5}[T ]\d{2}(?::\d{2})?\d)|\d{8}(?!T\d{2}(?:\d{2})?:))(\d{4})-?(\d{2})(?:(?<=-\d{2})-|(?<!-\d{2}))(\d{2})"
+    r"^(?=\d{4}-(?!.{5}[T ]\d{2}(?::\d{2})?\d)|\d{8}(?![T ]\d{2}(?:\d{2})?:))(\d{4})-?(\d{2})(?:(?<=-\d{2})-|(?<!-\d{2}))(\d{2})"
     r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?)?(?:Z|([+-])(0\d|1[0-8])(?::?([0-5]\d))?)?)?\z"
 )
 _PARTS = "$1,$2,$3,$4,$5,$6,$7,$8,$9,$10"

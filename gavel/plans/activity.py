@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -84,11 +84,27 @@ def events_with_profile(events: DataFrame, people: DataFrame, slice_ms: int = SL
     return matched.withColumn("_profile", F.coalesce("_profile", "_carried")).select(*columns, "_profile.*")
 
 
+def _number(token: Column) -> Column:
+    """A JSON number in one form, however it was written; beyond 15 digits, where a double would round it, as it is."""
+    exact = F.length(F.regexp_replace(token, "[^0-9]", "")) <= 15
+    return F.when(exact, F.coalesce(token.try_cast("double").cast("string"), token)).otherwise(token)
+
+
+def _same_json(a: Column, b: Column) -> Column:
+    """Whether two JSON texts with keys in the same order and no spacing hold the same values."""
+
+    def in_one_form(text: Column) -> Column:
+        tokens = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'), F.lit(0))
+        return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), _number(t)).otherwise(t)), "")
+
+    return a.eqNullSafe(b) | F.coalesce(in_one_form(a) == in_one_form(b), F.lit(False))
+
+
 def profile_changes(people: DataFrame) -> DataFrame:
     """Per user and export interval, the profile properties that differ from the user's previous version.
 
-    Values are compared as parsed JSON: key order and spacing make no change,
-    the order of a list does. Records without a time or whose properties are
+    Values are compared as parsed JSON: key order, spacing and how a number is
+    written make no change, the order of a list does. Records without a time or whose properties are
     not a JSON object are left out.
     """
     properties = F.try_variant_get(F.try_parse_json("properties"), "$", "map<string,variant>")
@@ -105,7 +121,7 @@ def profile_changes(people: DataFrame) -> DataFrame:
         F.col("_old")[F.col("property")].alias("old_value"), F.col("_new")[F.col("property")].alias("new_value"),
     )
     change = F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed")
-    return found.where("NOT old_value <=> new_value").select(
+    return found.where(~_same_json(F.col("old_value"), F.col("new_value"))).select(
         "distinct_id", INTERVAL_COLUMN, "property", change.alias("change"), "old_value", "new_value"
     )
 

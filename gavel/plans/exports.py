@@ -6,16 +6,15 @@ removes the staged object. Events are assigned by *processing* time, so an
 event that arrives up to five days late is exported exactly once, in the
 interval that processed it; profiles by their update time.
 
-Tables are partitioned by ``interval_start`` and every load replaces the
-partitions it writes (dynamic partition overwrite): re-running an interval
-replaces its rows instead of appending duplicates, and other intervals are
-untouched. Each load also appends ``(feed, interval_start, rows)`` to a load
-log beside the table; the log drives catch-up after a stop and the
-missing-interval alert.
-
-Backfills and catch-up run a whole span as one job: one scan with the span
-filter pushed into Parquet, and one partitioned write, never one job per
-interval.
+Tables are divided by ``interval_start`` and every load replaces its own
+intervals in a single commit (see ``gavel.sources.segments``): re-running an
+interval replaces its rows instead of appending duplicates, an interval that
+has no rows any more is emptied, and other intervals are untouched. The same
+commit stores the row count of every loaded interval, zero included.
+
+Backfills, reloads and catch-up run a whole span as one job: one scan of the
+feed with the span filter pushed into Parquet, and one write in the order of
+the intervals. Rows are counted from what was written.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gavel.functions.times import (
     GRID_ORIGIN_MS,
@@ -44,18 +43,16 @@ from gavel.operators.intervals import (
 )
 from gavel.session import run_dir
 from gavel.sources.files import (
-    append_table,
     attempt_path,
     delete_own_empty_folder,
     delete_own_path,
-    empty_partition,
     load_ndjson,
     path_exists,
-    replace_partitions,
     stage_ndjson,
     with_retry,
 )
 from gavel.sources.schemas import EVENT_SCHEMA, EXPORTED_PEOPLE_SCHEMA
+from gavel.sources.segments import ROWS, Load, Span, gaps, merge_segments, read_segments, segments, within
 from gavel.sources.tables import Tables
 
 log = logging.getLogger("gavel")
@@ -69,14 +66,10 @@ DEFAULT_SPAN = (GRID_ORIGIN_MS, 1_793_750_400_000)
 # (2026-10-29 00:00 UTC) before the stop.
 DEFAULT_STOP_MS = 1_793_232_000_000
 
-LOAD_LOG_SCHEMA = StructType(
-    [
-        StructField("feed", StringType()),
-        StructField("interval_start", LongType()),
-        StructField("rows", LongType()),
-        StructField("loaded_at", TimestampType()),
-    ]
-)
+COUNTS = "counts"
+COUNTS_SCHEMA = "interval_start bigint, rows bigint, loaded_at timestamp"
+# Rows of one hour are written together.
+CLUSTER_MS = 3_600_000
 
 
 @dataclass(frozen=True)
@@ -155,36 +148,57 @@ def interval_bounds(events: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Load log
+# Feed tables
 # --------------------------------------------------------------------------
 
 
-def load_log_path(table_path: str) -> str:
-    return table_path.rstrip("/") + "_loads"
+def _in_table(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("interval_start", LongType())])
 
 
-def _log_counts(counts: DataFrame, table_path: str, feed: str) -> None:
-    entries = counts.select(
-        F.lit(feed).alias("feed"),
-        F.col("interval_start").cast("bigint"),
-        F.col("rows").cast("bigint"),
-        F.current_timestamp().alias("loaded_at"),
-    )
-    append_table(entries, load_log_path(table_path), label=f"{feed}_load_log", schema=LOAD_LOG_SCHEMA)
+def events_table(spark: SparkSession, table_path: str, spans: list[Span] | None = None) -> DataFrame:
+    """The exported events, with the key under which each one's interval is staged; with ``spans``, those of these intervals."""
+    rows = read_segments(spark, table_path, "interval_start", _in_table(EVENT_SCHEMA), spans)
+    return rows.withColumn("interval_key", interval_key("interval_start", "interval_start", EVENTS))
 
 
-def loaded_intervals(
-    spark: SparkSession, table_path: str, feed: str, start_ms: int | None = None, end_ms: int | None = None
-) -> DataFrame:
-    """Distinct interval starts the load log records for ``feed``, within
-    ``[start_ms, end_ms)`` when given (a filter that reaches the log's scan)."""
-    path = load_log_path(table_path)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "interval_start bigint")
-    log_rows = spark.read.schema(LOAD_LOG_SCHEMA).parquet(path).filter(F.col("feed") == feed)
-    if start_ms is not None and end_ms is not None:
-        log_rows = in_span(log_rows, "interval_start", start_ms, end_ms)
-    return log_rows.select("interval_start").distinct()
+def people_table(spark: SparkSession, table_path: str, spans: list[Span] | None = None) -> DataFrame:
+    """The exported profile records."""
+    return read_segments(spark, table_path, "interval_start", _in_table(EXPORTED_PEOPLE_SCHEMA), spans)
+
+
+def load_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rows and time of the latest load of every interval loaded so far, zero rows included."""
+    return read_segments(spark, table_path, "interval_start", COUNTS_SCHEMA, table=COUNTS)
+
+
+def missing_spans(spark: SparkSession, table_path: str, start_ms: int, end_ms: int, width_ms: int = INTERVAL_MS) -> list[Span]:
+    """The stretches of intervals in ``[start_ms, end_ms)`` that were never loaded."""
+    found = gaps(segments(spark, table_path), start_ms, end_ms)
+    on_grid = [(start_ms - (start_ms - lo) // width_ms * width_ms, hi) for lo, hi in found]
+    return [(lo, hi) for lo, hi in on_grid if lo < hi]
+
+
+def compact_table(spark: SparkSession, table_path: str, feed: str, start_ms: int, end_ms: int, width_ms: int = INTERVAL_MS) -> None:
+    """Writes the intervals of a span as one stretch of large files, for instance each past day once."""
+    schema = EVENT_SCHEMA if feed == EVENTS else EXPORTED_PEOPLE_SCHEMA
+    schemas = {ROWS: _in_table(schema), COUNTS: COUNTS_SCHEMA}
+    merge_segments(spark, table_path, "interval_start", schemas, start_ms, end_ms, width_ms)
+
+
+def _load(rows: DataFrame, table_path: str, feed: str, spans: list[Span], width_ms: int) -> int:
+    """Puts the rows in place of the spans' intervals and counts them, in one commit. Returns their number."""
+    load = Load(rows.sparkSession, table_path, spans)
+    written = load.write(rows)
+    counts = written.groupBy("interval_start").agg(F.count("*").alias("rows"))
+    grid = interval_grid(rows.sparkSession, spans[0][0], spans[-1][1], width_ms).where(within("interval_start", spans))
+    counts = grid.join(counts, "interval_start", "left").select(
+        "interval_start", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), F.current_timestamp().alias("loaded_at")
+    )
+    total = load.write(counts, COUNTS).agg(F.sum("rows")).first()[0] or 0
+    load.commit()
+    log.info("%s: %d rows loaded into %s", feed, total, table_path)
+    return total
 
 
 # --------------------------------------------------------------------------
@@ -222,18 +236,14 @@ def _export(
         staged = load_ndjson(spark, staged_path, staged_schema).withColumn(
             "interval_start", F.lit(interval.start_ms).cast("bigint")
         )
-        rows = replace_partitions(staged, table_path, ["interval_start"], label=f"{feed}_export")
-        if not rows:
-            empty_partition(spark, table_path, "interval_start", interval.start_ms, staged.schema)
-        return rows
+        # Intervals of runs off the grid overlap; each replaces only its own rows.
+        return _load(staged, table_path, feed, [(interval.start_ms, interval.start_ms + 1)], INTERVAL_MS)
 
     loaded = with_retry(load, retries, f"load {interval.key}")
     with_retry(lambda: delete_own_path(spark, staged_path), retries, f"clean {interval.key}")
     if made_key_folder:
         delete_own_empty_folder(spark, key_path)
     log.info("%s: retrieved %d records for interval %d", feed, loaded, interval.start_ms)
-    counts = spark.createDataFrame([(interval.start_ms, loaded)], "interval_start bigint, rows bigint")
-    _log_counts(counts, table_path, feed)
     return loaded
 
 
@@ -269,32 +279,13 @@ def export_people_interval(
     )
 
 
-def table_interval(spark: SparkSession, table_path: str, start_ms: int, schema: StructType) -> DataFrame:
-    """The rows of one interval partition of an export table, under ``schema``.
-
-    Only that partition's folder is listed, so reading back an interval costs
-    the same whatever the number of intervals the table holds.
-    """
-    full = StructType(schema.fields + [StructField("interval_start", LongType())])
-    part = f"{table_path.rstrip('/')}/interval_start={start_ms}"
-    if not path_exists(spark, part):
-        return spark.createDataFrame([], full)
-    return (
-        spark.read.schema(full)
-        .option("basePath", table_path)
-        .parquet(part)
-        .select(*full.fieldNames())
-    )
-
-
 def events_table_interval(spark: SparkSession, table_path: str, start_ms: int) -> DataFrame:
-    return table_interval(spark, table_path, start_ms, EVENT_SCHEMA)
+    """The events of one interval. Only the folder that serves it is listed, however many the table has."""
+    return events_table(spark, table_path, [(start_ms, start_ms + 1)]).drop("interval_key")
 
 
 def people_table_interval(spark: SparkSession, table_path: str, start_ms: int) -> DataFrame:
-    return table_interval(spark, table_path, start_ms, EXPORTED_PEOPLE_SCHEMA).select(
-        *EXPORTED_PEOPLE_SCHEMA.fieldNames()
-    )
+    return people_table(spark, table_path, [(start_ms, start_ms + 1)]).drop("interval_start")
 
 
 def stage_roundtrip(events: DataFrame, execution_time: dt.datetime, staging_root: str) -> DataFrame:
@@ -312,76 +303,49 @@ def stage_roundtrip(events: DataFrame, execution_time: dt.datetime, staging_root
 # --------------------------------------------------------------------------
 
 
-def _event_span_rows(events: DataFrame, start_ms: int, end_ms: int, width_ms: int) -> DataFrame:
-    rows = with_interval(
-        in_span(events.select(*EVENT_SCHEMA.fieldNames()), "processing_time", start_ms, end_ms),
-        "processing_time",
-        width_ms,
-        start_ms,
-    )
-    return rows.withColumn("interval_key", interval_key("interval_start", "interval_start", EVENTS))
-
-
-def _people_span_rows(people: DataFrame, start_ms: int, end_ms: int, width_ms: int) -> DataFrame:
-    rows = with_interval(in_span(people, "time", start_ms, end_ms), "time", width_ms, start_ms)
-    return profile_reshape(rows, "interval_start")
-
-
-def _backfill(
-    rows: DataFrame, source_ms: DataFrame, ms_col: str, table_path: str, feed: str, start_ms: int, end_ms: int, width_ms: int
-) -> int:
-    written = replace_partitions(
-        rows, table_path, ["interval_start"], label=f"{feed}_backfill", cluster_by=["interval_start", ms_col]
-    )
-    counts = rows_per_interval(source_ms, ms_col, start_ms, end_ms, width_ms)
-    # One value per interval of the span, so the list is bounded by the span.
-    for row in counts.where("rows = 0").select("interval_start").collect():
-        empty_partition(rows.sparkSession, table_path, "interval_start", row["interval_start"], rows.schema)
-    _log_counts(counts, table_path, feed)
-    return written
+def _load_spans(rows: DataFrame, ms_col: str, table_path: str, feed: str, spans: list[Span], width_ms: int) -> int:
+    """Loads the rows of whole intervals, so written that those of an interval lie together."""
+    placed = with_interval(rows.where(within(ms_col, spans)), ms_col, width_ms, spans[0][0])
+    placed = profile_reshape(placed, "interval_start") if feed == PEOPLE else placed
+    by_hour = placed.withColumn("_hour", F.floor(F.col("interval_start") / CLUSTER_MS)).hint("rebalance", F.col("_hour"))
+    # Adaptive execution divides busy hours and joins quiet ones.
+    return _load(by_hour.drop("_hour").sortWithinPartitions("interval_start"), table_path, feed, spans, width_ms)
 
 
 def backfill_events(
     events: DataFrame, table_path: str, start_ms: int, end_ms: int, width_ms: int = INTERVAL_MS
 ) -> int:
-    """Exports every interval of ``[start_ms, end_ms)`` by processing time in one
-    job; re-running replaces the span's intervals. Logs every interval's count,
-    zero included."""
-    rows = _event_span_rows(events, start_ms, end_ms, width_ms)
-    return _backfill(rows, events.select("processing_time"), "processing_time", table_path, EVENTS, start_ms, end_ms, width_ms)
+    """Exports every interval of ``[start_ms, end_ms)`` by processing time in one job.
+
+    The whole span changes in one commit: a run that stops at any point leaves
+    it as it was, and running it again replaces it. Intervals of the span
+    without rows are empty afterwards, also if they had some before, so this
+    reloads a span from a corrected feed as well.
+    """
+    rows = events.select(*EVENT_SCHEMA.fieldNames())
+    return _load_spans(rows, "processing_time", table_path, EVENTS, [(start_ms, end_ms)], width_ms)
 
 
 def backfill_people(
     people: DataFrame, table_path: str, start_ms: int, end_ms: int, width_ms: int = INTERVAL_MS
 ) -> int:
-    """Exports every interval of the span from the profile feed in one job."""
-    rows = _people_span_rows(people, start_ms, end_ms, width_ms)
-    return _backfill(rows, people.select("time"), "time", table_path, PEOPLE, start_ms, end_ms, width_ms)
+    """Exports every interval of the span from the profile feed in one job and one commit."""
+    return _load_spans(people, "time", table_path, PEOPLE, [(start_ms, end_ms)], width_ms)
 
 
 def catch_up_events(
     events: DataFrame, table_path: str, start_ms: int, end_ms: int, width_ms: int = INTERVAL_MS
 ) -> DataFrame:
-    """Loads only the intervals of the span that the load log does not record.
+    """Loads only the intervals of the span that the table has not loaded yet, in one commit.
 
-    The missing intervals are a subset of the span's grid (bounded by the span
-    parameters), checkpointed before the table changes, and joined to the
-    span's rows by a semi-join. Returns the rows this run added.
+    They are known from the table's list of segments, so no loaded row or count
+    is read. Returns the rows this run added.
     """
     spark = events.sparkSession
-    grid = interval_grid(spark, start_ms, end_ms, width_ms)
-    loaded = loaded_intervals(spark, table_path, EVENTS, start_ms, end_ms)
-    missing = grid.join(loaded, "interval_start", "left_anti").checkpoint()
-    todo = missing
-    rows = _event_span_rows(events, start_ms, end_ms, width_ms).join(todo, "interval_start", "left_semi")
-    cols = _event_span_rows(events, start_ms, end_ms, width_ms).columns
-    replace_partitions(
-        rows.select(*cols), table_path, ["interval_start"], label="events_catchup",
-        cluster_by=["interval_start", "processing_time"],
-    )
-    counts = rows_per_interval(events.select("processing_time"), "processing_time", start_ms, end_ms, width_ms)
-    _log_counts(counts.join(todo, "interval_start", "left_semi"), table_path, EVENTS)
-    return spark.read.parquet(table_path).join(todo, "interval_start", "left_semi").select(*cols)
+    todo = missing_spans(spark, table_path, start_ms, end_ms, width_ms)
+    if todo:
+        _load_spans(events.select(*EVENT_SCHEMA.fieldNames()), "processing_time", table_path, EVENTS, todo, width_ms)
+    return events_table(spark, table_path, todo)
 
 
 def export_load_report(
@@ -449,7 +413,7 @@ def events_export_replay_query(spark: SparkSession, base_dir: str) -> DataFrame:
     events = Tables(spark, base_dir)["raw_events"]
     for e in _replay_times():
         export_events_interval(events, e, table, f"{root}/staging")
-    return spark.read.parquet(table).select(*EVENT_SCHEMA.fieldNames(), "interval_start")
+    return events_table(spark, table).drop("interval_key")
 
 
 def people_export_replay_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -459,7 +423,7 @@ def people_export_replay_query(spark: SparkSession, base_dir: str) -> DataFrame:
     people = Tables(spark, base_dir)["people"]
     for e in _replay_times():
         export_people_interval(people, e, table, f"{root}/staging")
-    return spark.read.parquet(table).select(*EXPORTED_PEOPLE_SCHEMA.fieldNames())
+    return people_table(spark, table).drop("interval_start")
 
 
 def event_stage_roundtrip_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -471,14 +435,14 @@ def events_backfill_query(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_dir(spark, "events_backfill")
     table = f"{root}/events"
     backfill_events(Tables(spark, base_dir)["raw_events"], table, *DEFAULT_SPAN)
-    return spark.read.parquet(table).select(*EVENT_SCHEMA.fieldNames(), "interval_start", "interval_key")
+    return events_table(spark, table)
 
 
 def people_backfill_query(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_dir(spark, "people_backfill")
     table = f"{root}/people"
     backfill_people(Tables(spark, base_dir)["people"], table, *DEFAULT_SPAN)
-    return spark.read.parquet(table).select(*EXPORTED_PEOPLE_SCHEMA.fieldNames(), "interval_start")
+    return people_table(spark, table)
 
 
 def export_load_report_query(spark: SparkSession, base_dir: str) -> DataFrame:

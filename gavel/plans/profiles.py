@@ -10,20 +10,22 @@ Merging interval batches into a keyed table keeps, per user, the higher
 ranked of the stored and the incoming record. That merge is associative and
 commutative, so merging intervals one at a time, in any grouping, or merging
 the same interval twice all leave the same table; a backfill merges many
-intervals in one job.
+intervals in one job. The table is divided into parts by a hash of the user,
+and a merge reads and writes only the parts of its own users.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gavel.operators.denorm import top_per_key
 from gavel.operators.intervals import in_span
 from gavel.plans.exports import DEFAULT_SPAN
 from gavel.session import run_dir
-from gavel.sources.files import publish_table, read_published
 from gavel.sources.schemas import PEOPLE_SCHEMA
+from gavel.sources.segments import read_segments, replace_spans
 from gavel.sources.tables import Tables
 
 PROFILE_COLUMNS = PEOPLE_SCHEMA.fieldNames()
@@ -31,6 +33,8 @@ PROFILE_COLUMNS = PEOPLE_SCHEMA.fieldNames()
 PROFILE_RANK_COLUMNS = ["time", "last_seen", "properties", "labels"]
 # Intervals that one merge takes: two days.
 BATCH_MS = 2 * 86_400_000
+PART = "_part"
+PARTS = 1024
 
 
 def profile_rank():
@@ -42,26 +46,35 @@ def current_profiles(people: DataFrame) -> DataFrame:
     return top_per_key(people.select(*PROFILE_COLUMNS), "distinct_id", profile_rank())
 
 
-def merge_profiles(spark: SparkSession, table_root: str, incoming: DataFrame) -> DataFrame:
+def profiles_table(spark: SparkSession, table_root: str, spans: list[tuple[int, int]] | None = None) -> DataFrame:
+    """The current profile of every user merged so far; with ``spans``, only of users in these parts."""
+    schema = StructType([*PEOPLE_SCHEMA.fields, StructField(PART, LongType())])
+    return read_segments(spark, table_root, PART, schema, spans).drop(PART)
+
+
+def merge_profiles(spark: SparkSession, table_root: str, incoming: DataFrame, parts: int = PARTS) -> DataFrame:
     """Merges ``incoming`` profile records into the keyed table at ``table_root`` and returns the table.
 
     New users are inserted, users with a higher-ranked incoming record are
-    updated, others keep their row. Each merge publishes a new version, so
-    readers never see a half-written table and a failed merge leaves the
-    previous version current.
+    updated, others keep their row. Each merge is one commit, so readers never
+    see a half-written table and a failed merge leaves the previous one
+    current. ``parts`` has to stay the same from merge to merge.
     """
-    current = read_published(spark, table_root)
+    part = F.pmod(F.xxhash64("distinct_id"), F.lit(parts)).alias(PART)
     rows = incoming.select(*PROFILE_COLUMNS)
-    if current is not None:
-        rows = current.select(*PROFILE_COLUMNS).unionByName(rows)
-    publish_table(current_profiles(rows), table_root, label="profile_merge")
-    return read_published(spark, table_root)
+    spans = [(r[PART], r[PART] + 1) for r in rows.select(part).distinct().collect()]
+    if spans:
+        merged = current_profiles(profiles_table(spark, table_root, spans).unionByName(rows))
+        clustered = merged.select("*", part).hint("rebalance", F.col(PART)).sortWithinPartitions(PART)
+        replace_spans(clustered, table_root, spans)
+    return profiles_table(spark, table_root)
 
 
 def upsert_span(
     spark: SparkSession, people: DataFrame, table_root: str, start_ms: int, end_ms: int, batch_ms: int = BATCH_MS
 ) -> DataFrame:
     """Merges every interval of ``[start_ms, end_ms)`` (by ``time``) into the table, in batches of intervals in time order."""
+    table = profiles_table(spark, table_root)
     for start in range(start_ms, end_ms, batch_ms):
         table = merge_profiles(spark, table_root, in_span(people, "time", start, min(start + batch_ms, end_ms)))
     return table

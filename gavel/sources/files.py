@@ -61,17 +61,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
-def empty_partition(spark: SparkSession, table_path: str, column: str, value: int, schema: StructType) -> None:
-    """Replaces the rows of one partition by none, if the table has that partition.
-
-    A load that finds no rows for an interval must not leave the rows of an
-    earlier load there; overwriting whole partitions only touches those with
-    new rows.
-    """
-    part = f"{table_path.rstrip('/')}/{column}={value}"
-    if path_exists(spark, part):
-        kept = StructType([f for f in schema.fields if f.name != column])
-        spark.createDataFrame([], kept).write.mode("overwrite").parquet(part)
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of what the folder holds; none if it does not exist."""
+    p, fs = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
 
 
 def align_to(df: DataFrame, schema: StructType) -> DataFrame:
@@ -123,7 +116,6 @@ def replace_partitions(
     path: str,
     partition_by: Sequence[str],
     label: str = "load",
-    cluster_by: Sequence[str] = (),
     schema: StructType | None = None,
 ) -> int:
     """Writes ``df`` into the table at ``path``, replacing only the partitions it
@@ -137,18 +129,10 @@ def replace_partitions(
     cast and ordered to the table's declared columns first. A path that does
     not exist yet has nothing to replace and is written directly, which skips
     the staging and per-partition moves of a dynamic overwrite.
-
-    With ``cluster_by`` (the partition columns, then a fine-grained column),
-    rows are range-partitioned first: each task writes a contiguous run of
-    table partitions, so a span of many partitions yields a few files per
-    partition instead of one per task and partition, and a hot partition is
-    split across several tasks by the fine-grained column.
     """
     spark = df.sparkSession
     if schema is not None:
         df = align_to(df, schema)
-    if cluster_by:
-        df = df.repartitionByRange(*cluster_by)
     df, obs = counted(df, label)
     writer = df.write.partitionBy(*partition_by)
     if path_exists(spark, path):
@@ -180,8 +164,13 @@ def read_published(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path.rstrip('/')}/v-{versions[-1]}") if versions else None
 
 
-def publish_table(df: DataFrame, path: str, label: str = "publish") -> int:
-    """Publishes ``df`` as the next version of the table at ``path``; returns its number of rows.
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of a published table that are not the newest."""
+    return [f"{path.rstrip('/')}/v-{number}" for number in _versions(spark, path)[:-1]]
+
+
+def publish_table(df: DataFrame, path: str, label: str = "publish") -> tuple[int, str]:
+    """Publishes ``df`` as the next version of the table at ``path``; returns its number of rows and its folder.
 
     A version counts only once Spark has marked its write as complete, so
     readers keep the previous one until then, and also after a failed write.
@@ -195,7 +184,7 @@ def publish_table(df: DataFrame, path: str, label: str = "publish") -> int:
     df.write.mode("errorifexists").parquet(f"{root}/v-{number}")
     rows = int(obs.get["rows"])
     log.info("%s: %d rows published to %s", label, rows, root)
-    return rows
+    return rows, f"{root}/v-{number}"
 
 
 def stage_ndjson(df: DataFrame, key_path: str) -> int:

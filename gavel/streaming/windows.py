@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavel.plans.monitoring import BURST_THRESHOLD, is_server_error
 from gavel.session import run_dir
-from gavel.sources.files import existing_schema, is_folder
+from gavel.sources.files import delete_own_path, is_folder, publish_table, read_published
 from gavel.sources.schemas import EVENT_SCHEMA
 from gavel.sources.tables import table_path
 from gavel.streaming.ingest import read_landed, run_to_completion
@@ -51,11 +51,18 @@ def error_burst_windows(events: DataFrame, threshold: int = BURST_THRESHOLD) ->
 
 
 def start_complete_output(result: DataFrame, output_path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Runs ``result`` in complete mode; every batch replaces the Parquet table
-    at ``output_path`` with the full current result."""
+    """Runs ``result`` in complete mode; every batch publishes the full current
+    result at ``output_path`` (see ``read_published``).
+
+    Readers keep the previous result until a batch is complete. The one before
+    that is removed if this run made it.
+    """
+    made: list[str] = []
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        made.append(publish_table(batch, output_path, "stream_result")[1])
+        if len(made) > 2:
+            delete_own_path(batch.sparkSession, made.pop(0))
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=INTERVAL)
@@ -78,9 +85,8 @@ def stream_feed_table(spark: SparkSession, base_dir: str, table: str = "raw_even
 def _run_complete(spark: SparkSession, result: DataFrame, job: str, empty_schema: str) -> DataFrame:
     root = run_dir(spark, job)
     run_to_completion(start_complete_output(result, f"{root}/result", f"{root}/checkpoint"))
-    if existing_schema(spark, f"{root}/result") is None:
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(f"{root}/result")
+    found = read_published(spark, f"{root}/result")
+    return spark.createDataFrame([], empty_schema) if found is None else found
 
 
 def interval_counts_stream_query(spark: SparkSession, base_dir: str) -> DataFrame:

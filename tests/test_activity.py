@@ -53,8 +53,8 @@ def test_profile_as_of_the_event_in_any_slice(spark):
 def test_profile_changes_compare_parsed_values(spark):
     people = [
         ("u", 1, 1, '{"a":1,"b":{"x":1,"y":[1,2]},"c":null}', None),
-        ("u", 2, 1, '{"a":1, "b":{"y":[1,2], "x":1},"c":null,"d":"q"}', None),
-        ("u", 120_001, 1, '{"b": {"y": [2,1], "x": 1}, "d": "q", "c": 0, "e": null}', None),
+        ("u", 2, 1, '{"a":1, "b":{"y":[1,2], "x":1},"c":null,"d":"q","n":100,"m":[1.5,"1.0"]}', None),
+        ("u", 120_001, 1, '{"b": {"y": [2,1], "x": 1}, "d": "q", "c": 0, "e": null, "n": 1e2, "m": [15e-1, "1"]}', None),
         ("u", 120_002, 1, "[1]", None), ("u", 130_000, None, "broken", None), ("u", None, 1, "{}", None), ("v", 1, 1, '{"a":1}', None),
     ]
     found = activity.profile_changes(spark.createDataFrame(people, PEOPLE_SCHEMA))
@@ -63,4 +63,5 @@ def test_profile_changes_compare_parsed_values(spark):
         (120_000, "b", "changed", '{"x":1,"y":[1,2]}', '{"x":1,"y":[2,1]}'),
         (120_000, "c", "changed", "null", "0"),
         (120_000, "e", "added", None, "null"),
+        (120_000, "m", "changed", '[1.5,"1.0"]', '[1.5,"1"]'),
     ]

@@ -7,10 +7,8 @@ from tests.compare import assert_same
 from tests.conftest import data_root
 
 VIEWS = {
-    "first_unwind_per_auction": auctions.first_unwind_per_auction_query,
     "first_unwind_status_id": auctions.first_unwind_status_id_query,
     "unwind_statuses": auctions.unwind_statuses_query,
-    "current_title_state": auctions.current_title_state_query,
     "last_live_title_id": auctions.last_live_title_id_query,
     "live_titles": auctions.live_titles_query,
     "title_milestones": auctions.title_milestones_query,

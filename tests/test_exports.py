@@ -63,11 +63,11 @@ def test_replay_replaces_interval(spark, scratch):
     later = E + dt.timedelta(seconds=120)
     for e in (E, later, E):
         exports.export_events_interval(ev, e, f"{scratch}/t", f"{scratch}/s")
-    table = spark.read.parquet(f"{scratch}/t")
+    table = exports.events_table(spark, f"{scratch}/t")
     assert table.count() == 5
     assert table.filter(F.col("interval_start") == START).count() == 4
-    log = spark.read.parquet(exports.load_log_path(f"{scratch}/t"))
-    assert log.count() == 3
+    counts = exports.load_counts(spark, f"{scratch}/t").collect()
+    assert sorted((r["interval_start"], r["rows"]) for r in counts) == [(START, 4), (START + 120_000, 1)]
 
 
 def test_people_export_labels_and_keeps_nulls(spark, scratch):
@@ -83,23 +83,22 @@ def test_people_export_labels_and_keeps_nulls(spark, scratch):
 def test_empty_interval_reports_zero(spark, scratch):
     n = exports.export_events_interval(events(spark), E + dt.timedelta(hours=5), f"{scratch}/t", f"{scratch}/s")
     assert n == 0
-    log = spark.read.parquet(exports.load_log_path(f"{scratch}/t")).collect()
-    assert [(r["feed"], r["rows"]) for r in log] == [("events", 0)]
+    counts = exports.load_counts(spark, f"{scratch}/t").collect()
+    assert [(r["interval_start"], r["rows"]) for r in counts] == [(START + 5 * 3_600_000, 0)]
 
 
 def test_backfill_each_row_once_and_rerun_replaces(spark, scratch):
     ev = events(spark)
     span = (START - 120_000, START + 5 * 120_000)
     exports.backfill_events(ev, f"{scratch}/t", *span)
-    first = multiset(spark.read.parquet(f"{scratch}/t"))
+    first = multiset(exports.events_table(spark, f"{scratch}/t"))
     assert len(first) == 7
     exports.backfill_events(ev, f"{scratch}/t", *span)
-    assert multiset(spark.read.parquet(f"{scratch}/t")) == first
-    keys = {r["interval_key"] for r in spark.read.parquet(f"{scratch}/t").collect()}
+    assert multiset(exports.events_table(spark, f"{scratch}/t")) == first
+    keys = {r["interval_key"] for r in exports.events_table(spark, f"{scratch}/t").collect()}
     assert f"data/20261030-events_interval-{START}" in keys
-    counts = spark.read.parquet(exports.load_log_path(f"{scratch}/t"))
-    assert counts.count() == 12  # six intervals, logged by each of two runs, zeros included
-    assert counts.agg(F.sum("rows")).first()[0] == 14
+    counts = {r["interval_start"] - START: r["rows"] for r in exports.load_counts(spark, f"{scratch}/t").collect()}
+    assert counts == {-120_000: 1, 0: 4, 120_000: 1, 240_000: 0, 360_000: 1, 480_000: 0}
 
 
 def test_catch_up_loads_only_missing_intervals(spark, scratch):
@@ -108,11 +107,11 @@ def test_catch_up_loads_only_missing_intervals(spark, scratch):
     exports.backfill_events(ev, f"{scratch}/full", *span)
     exports.backfill_events(ev, f"{scratch}/t", span[0], START + 120_000)
     added = exports.catch_up_events(ev, f"{scratch}/t", *span)
-    before = multiset(spark.read.parquet(f"{scratch}/t").select(*added.columns).filter(F.col("interval_start") < START + 120_000))
+    before = multiset(exports.events_table(spark, f"{scratch}/t").select(*added.columns).filter(F.col("interval_start") < START + 120_000))
     added_rows = multiset(added)
     assert len(added_rows) == 2
     assert all(r[6] >= START + 120_000 for r in added_rows)
-    assert sorted(before + added_rows, key=repr) == multiset(spark.read.parquet(f"{scratch}/full").select(*added.columns))
+    assert sorted(before + added_rows, key=repr) == multiset(exports.events_table(spark, f"{scratch}/full").select(*added.columns))
     again = exports.catch_up_events(ev, f"{scratch}/t", *span)
     assert again.count() == 0
 

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from gavel.sources.files import read_published
 from gavel.sources.schemas import EVENT_SCHEMA
 from gavel.streaming.ingest import ingest_events, read_landed, run_to_completion
 from gavel.streaming.windows import error_burst_windows, interval_counts, start_complete_output
@@ -48,7 +49,7 @@ def test_windowed_counts_complete_mode(spark, scratch):
     land(batch(spark, "a", [0, 1, 119_999, 120_000]), f"{scratch}/landing", "one", scratch)
     stream = read_landed(spark, f"{scratch}/landing", EVENT_SCHEMA)
     run_to_completion(start_complete_output(interval_counts(stream), f"{scratch}/out", f"{scratch}/ckpt"))
-    got = sorted((r["rows"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    got = sorted((r["rows"]) for r in read_published(spark, f"{scratch}/out").collect())
     assert got == [1, 3]
 
 
@@ -57,7 +58,7 @@ def test_burst_windows_slide_every_minute(spark, scratch):
     land(spark.createDataFrame(rows, EVENT_SCHEMA), f"{scratch}/landing", "one", scratch)
     stream = read_landed(spark, f"{scratch}/landing", EVENT_SCHEMA)
     run_to_completion(start_complete_output(error_burst_windows(stream), f"{scratch}/out", f"{scratch}/ckpt"))
-    out = spark.read.parquet(f"{scratch}/out")
+    out = read_published(spark, f"{scratch}/out")
     assert out.count() == 5
     assert out.agg(F.min("errors")).first()[0] == 3
 
