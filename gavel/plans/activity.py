@@ -94,7 +94,7 @@ def _same_json(a: Column, b: Column) -> Column:
     """Whether two JSON texts with keys in the same order and no spacing hold the same values."""
 
     def in_one_form(text: Column) -> Column:
-        tokens = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'), F.lit(0))
+        tokens = F.regexp_extract_all(text, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'), F.lit(0))
         return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), _number(t)).otherwise(t)), "")
 
     return a.eqNullSafe(b) | F.coalesce(in_one_form(a) == in_one_form(b), F.lit(False))

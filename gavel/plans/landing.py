@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from gavel.sources.files import append_table, replace_partitions
 from gavel.sources.schemas import EVENT_SCHEMA
@@ -60,21 +60,45 @@ def judge_lines(lines: DataFrame, schema: StructType = EVENT_SCHEMA, required: t
     )
 
 
+OPEN_SCHEMA = StructType([*[f for f in EVENT_SCHEMA.fields if f.name != "properties"], StructField("extra", VariantType())])
+
+
+def with_open_fields(lines: DataFrame, schema: StructType = OPEN_SCHEMA) -> DataFrame:
+    """The declared columns of every line, and in ``extra`` all fields that the schema does not know.
+
+    ``lines`` holds the text of one landed line in ``value``. Values of unknown
+    fields keep their type and their nulls, nested ones as well, and can be
+    queried at once, as in ``extra:new_field::int``. A line that is no JSON
+    object or does not fit the declared types stops the load.
+    """
+    declared = StructType([f for f in schema.fields if f.name != "extra"])
+    row = F.from_json("value", declared, {"mode": "FAILFAST"})
+    fields = F.variant_get(F.parse_json("value"), "$", "map<string,variant>")
+    unknown = F.map_filter(fields, lambda name, _: ~name.isin(declared.fieldNames()))
+    rows = lines.select(row.alias("row"), F.to_variant_object(unknown).alias("extra"))
+    return rows.select("row.*", "extra")
+
+
+def load_open_events(spark: SparkSession, landing_dir: str, table_path: str) -> int:
+    """Appends the landed lines to the event table, whose columns stay the same whatever fields the lines hold."""
+    rows = with_open_fields(spark.read.text(landing_dir))
+    return append_table(rows, table_path, label="open_events_load", schema=OPEN_SCHEMA)
+
+
 def load_landed_events(
     spark: SparkSession, landing_dir: str, table_path: str, quarantine_path: str, load_id: str | None = None
 ) -> dict[str, int]:
     """Appends the sound lines of ``landing_dir`` to the event table and sets the others aside.
 
-    The quarantine holds (reason, line) and is partitioned by ``load_id``. The
-    sound rows are appended last, so a load that failed has loaded nothing, and
-    trying it again under the same ``load_id`` replaces what it set aside.
-    Returns both row counts, which are also logged (zero included).
+    The quarantine holds (reason, line). Both tables are partitioned by
+    ``load_id``, so repeating a load under the same one replaces what it loaded
+    and set aside. The sound rows are written last: a load that failed has
+    loaded nothing. Returns both row counts, which are also logged (zero included).
     """
-    judged = judge_lines(spark.read.text(landing_dir))
-    rejected = judged.where("reason IS NOT NULL").select("reason", "line")
-    rejected = rejected.withColumn("load_id", F.lit(load_id or f"load-{uuid.uuid4().hex}"))
+    judged = judge_lines(spark.read.text(landing_dir)).withColumn("load_id", F.lit(load_id or f"load-{uuid.uuid4().hex}"))
+    rejected = judged.where("reason IS NOT NULL").select("reason", "line", "load_id")
     quarantined = replace_partitions(rejected, quarantine_path, ["load_id"], label="landed_events_quarantine")
-    sound = judged.where("reason IS NULL").select(*EVENT_SCHEMA.fieldNames())
-    loaded = append_table(sound, table_path, label="landed_events_load", schema=EVENT_SCHEMA)
+    sound = judged.where("reason IS NULL").select(*EVENT_SCHEMA.fieldNames(), "load_id")
+    loaded = replace_partitions(sound, table_path, ["load_id"], label="landed_events_load")
     log.info("landed_events_load: %d lines loaded, %d set aside", loaded, quarantined)
     return {"loaded": loaded, "quarantined": quarantined}

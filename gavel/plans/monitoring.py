@@ -40,9 +40,13 @@ def lateness_ms() -> Column:
     return (F.col("processing_time") - wall_ms_to_epoch_ms(F.col("time"))).cast("bigint")
 
 
+def server_errors(events: DataFrame) -> DataFrame:
+    return events.filter(is_server_error()).select("insert_id", "distinct_id", "processing_time")
+
+
 def error_burst_alert(events: DataFrame) -> DataFrame:
     """Every server error with 3 or more errors in the 5 minutes up to it."""
-    errors = events.filter(is_server_error()).select("insert_id", "distinct_id", "processing_time")
+    errors = server_errors(events)
     return bursts(errors, "processing_time", BURST_WINDOW_MS, BURST_THRESHOLD, "errors_5m").select(
         "insert_id", "distinct_id", "processing_time", "errors_5m"
     )

@@ -94,9 +94,11 @@ def joined(spans: Iterable[Span], step: int = 1) -> list[Span]:
 
 
 def within(position: str, spans: Iterable[Span]) -> Column:
-    """Whether the position lies in one of the spans: plain comparisons, which reach the scan."""
+    """Whether the position lies in one of the spans: a condition that reaches the scan."""
     c = F.col(position)
-    return reduce(or_, [(c >= lo) & (c < hi) for lo, hi in joined(spans)], F.lit(False))
+    found = joined(spans)
+    single = [lo for lo, hi in found if hi == lo + 1]
+    return reduce(or_, [(c >= lo) & (c < hi) for lo, hi in found if hi > lo + 1], c.isin(single))
 
 
 def read_segments(
