@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import gc
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.session import run_dir
@@ -21,6 +23,16 @@ def fold(doc_id: Column, parts: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(parts))
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Lets Spark free the shuffle files and broadcasts of finished work.
+
+    It does so once the handles to them have been collected, which a driver
+    with memory to spare puts off.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Writes the rows to a fresh table in the shared folder and reads them back.
 

@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from gavel.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object svg math datalist audio video canvas title".split())
+UNSEEN = frozenset(
+    """head script style template noscript iframe object datalist audio video canvas title
+    defs desc metadata annotation annotation-xml""".split()
+)
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = SPACED | frozenset(
     """address article aside body caption center dd details dialog div dt fieldset figcaption footer form header
@@ -41,7 +44,12 @@ TABLE_PARTS = {
 }
 TABLE_PARTS = {tag: frozenset(holders.split()) for tag, holders in TABLE_PARTS.items()}
 IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+HIDING_STYLE = re.compile(r"visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+REMOVING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+SHOWING_STYLE = re.compile(r"visibility\s*:\s*visible", re.IGNORECASE)
+# Cells are padded to so many characters at most and reach over so few columns that a table's text stays in
+# proportion to its page. Taller cells, and those with blank lines, hold running text, which is read cell by cell.
+WIDEST, MOST_COLUMNS, TALLEST = 40, 8, 5
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -52,12 +60,34 @@ class Node:
         self.tag, self.attrs = tag, attrs
         self.children: list[Node | str] = []
 
-    def hidden(self) -> bool:
+    def _styled(self, style: re.Pattern[str]) -> bool:
+        return bool(style.search(self.attrs.get("style") or ""))
+
+    def removed(self) -> bool:
+        """Whether neither the element nor anything in it is shown."""
         closed = self.tag == "dialog" and "open" not in self.attrs
-        return (
-            self.tag in UNSEEN or "hidden" in self.attrs or closed
-            or self.tag == "input" or bool(HIDING_STYLE.search(self.attrs.get("style") or ""))
-        )
+        return self.tag in UNSEEN or "hidden" in self.attrs or closed or self.tag == "input" or self._styled(REMOVING_STYLE)
+
+    def hidden(self) -> bool:
+        return self.removed() or self._styled(HIDING_STYLE)
+
+    def shown_again(self) -> list[Node]:
+        """The outermost elements that are visible within an invisible one."""
+        found, todo = [], [self]
+        while todo:
+            node = todo.pop()
+            if node.removed():
+                continue
+            if node._styled(SHOWING_STYLE):
+                found.append(node)
+            else:
+                todo += [c for c in reversed(node.children) if isinstance(c, Node)]
+        return found
+
+    def columns(self) -> int:
+        """Over how many columns a table cell reaches."""
+        span = self.attrs.get("colspan") or ""
+        return min(max(int(span), 1), MOST_COLUMNS) if span.isascii() and span.isdigit() and len(span) < 6 else 1
 
 
 class TreeBuilder(HTMLParser):
@@ -215,9 +245,25 @@ def _rows(table: Node) -> list[list[Node]]:
     return [row for row in rows if row]
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    width = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows)))]
-    return ["  ".join(cell.ljust(width[i]) for i, cell in enumerate(row)).rstrip() for row in rows]
+def _aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
+    """The table's lines from its cells, each given as lines and a number of columns."""
+    width = [0] * max(sum(columns for _, columns in row) for row in rows)
+    for row in rows:
+        at = 0
+        for lines, columns in row:
+            if columns == 1:
+                width[at] = max(width[at], min(max(map(len, lines)), WIDEST))
+            at += columns
+    found = []
+    for row in rows:
+        for k in range(max(len(lines) for lines, _ in row)):
+            parts, at = [], 0
+            for lines, columns in row:
+                room = sum(width[at : at + columns]) + 2 * (columns - 1)
+                parts.append((lines[k] if k < len(lines) else "").ljust(room))
+                at += columns
+            found.append("  ".join(parts).rstrip())
+    return found
 
 
 def render(root: Node, depth: int = 0) -> str:
@@ -225,7 +271,7 @@ def render(root: Node, depth: int = 0) -> str:
 
     The walk keeps its own stack, so deeply nested pages are no problem. Only
     tables inside table cells go through another call; below eight of them,
-    and where a cell holds several lines, cells are set one below the other.
+    and where a cell holds running text, cells are set one below the other.
     """
     page = Page()
     todo: list[tuple[Node | str, bool, int, bool]] = [(root, False, 0, False)]
@@ -243,6 +289,7 @@ def render(root: Node, depth: int = 0) -> str:
             page.end_line(0 if nested else gap)
             continue
         if item is not root and item.hidden():
+            todo += [(node, kept, indent, False) for node in reversed(item.shown_again())]
             continue
         if item.tag == "br":
             page.end_line()
@@ -253,8 +300,8 @@ def render(root: Node, depth: int = 0) -> str:
             page.end_line(0 if nested else gap)
             todo.append((item, kept, indent, True))
         if item.tag == "table" and depth < 8:
-            rows = [[render(cell, depth + 1) for cell in row] for row in _rows(item)]
-            if rows and not any("\n" in cell for row in rows for cell in row):
+            rows = [[(render(cell, depth + 1).split("\n"), cell.columns()) for cell in row] for row in _rows(item)]
+            if rows and all(len(lines) <= TALLEST and (len(lines) == 1 or "" not in lines) for row in rows for lines, _ in row):
                 captions = [c for c in item.children if isinstance(c, Node) and c.tag == "caption"]
                 text = "\n".join([render(c, depth + 1) for c in captions if not c.hidden()] + _aligned(rows))
                 todo.append((text, True, indent, False))

@@ -134,8 +134,10 @@ def fit(labelled: DataFrame, max_documents: int = 4000, max_entries: int = 20000
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    shares = rows.groupBy("lang").agg((F.lit(float(max_documents << 20)) / F.count("*")).alias("below"))
-    sample = rows.join(shares, "lang").where(place < F.col("below")).select("lang", "text")
+    # One number per language. As constants they filter the texts where they are read, so only the sample moves.
+    shares = {r["lang"]: (max_documents << 20) // r["count"] for r in rows.groupBy("lang").count().collect()}
+    below = F.create_map(*[F.lit(x) for share in shares.items() for x in share]) if shares else None
+    sample = rows.where(place < below[F.col("lang")] if shares else F.lit(False)).select("lang", "text")
     counts = sample.mapInPandas(_count_batches, "lang string, n int, gram string, seen long")
     counts = counts.groupBy("lang", "n", "gram").agg(F.sum("seen").alias("seen"))
     common = W.partitionBy("lang", "n").orderBy(F.desc("seen"), "gram")

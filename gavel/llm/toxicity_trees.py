@@ -164,8 +164,9 @@ def fit(labelled: DataFrame, trees: int = 20, depth: int = 3) -> Callable[[DataF
     def probability(df: DataFrame) -> DataFrame:
         return model.transform(df).withColumn("raw", vector_to_array("probability")[1])
 
-    calibration = probability(rows.where("calibrates")).select("raw", "label")
-    isotonic = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(calibration)
+    # Few trees give few different scores. Equal ones are fitted in one task, so they go there as one weighted row.
+    calibration = probability(rows.where("calibrates")).groupBy("raw", "label").agg(F.count("*").cast("double").alias("weight"))
+    isotonic = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="score").fit(calibration)
 
     def score(measured: DataFrame) -> DataFrame:
         scored = isotonic.transform(probability(assemble.transform(measured)))

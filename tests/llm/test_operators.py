@@ -143,6 +143,18 @@ def test_benchmark_items_are_found_exact_and_changed(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(10, 0), (20, 3)]
 
 
+def test_short_items_need_their_exact_words_and_unspaced_scripts_are_searched(spark):
+    items = ["yes", "who wrote the book", "the auction closes at noon on friday", "市场上的买家在星期五中午之前必须支付全部款项否则交易无效", prose(20)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    table = [
+        "Is it yes or no", "The author who later wrote about the war sold a book", "Yes.", prose(30),
+        "noon on friday is when the auction closes at the latest", f"{prose(40)} The auction closes at noon, on Friday. {prose(40)}",
+        f"今天的新闻说{items[3]}，大家都在讨论这件事情。", "今天的新闻说大家都在讨论市场上的事情，买家很高兴。", f"{prose(40)} {items[4]} {prose(9)}",
+    ]
+    found = latent_decontam.find_leaks(documents(spark, table), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 0), (5, 2), (6, 3), (8, 4)]
+
+
 def test_repeated_words_do_not_outweigh_an_item():
     item = prose(16)
     space = np.random.default_rng(1).normal(size=(latent_decontam.FEATURES, 64)).astype(np.float32)
@@ -194,11 +206,28 @@ def test_tables_keep_text_outside_of_their_rows():
         (f"{rows}between<tr><td>c<td>d", "between\n\na  b\nc  d"),
         (f"<colgroup><col>{rows}<div>between<tr>own<td>c<td>d", "between\nown\n\na  b\nc  d"),
         (f"{rows}<table><tr><td>c", "a  b\n\nc"),
+        ("<tr><td>one<br>two<td>x<td>y<tr><td>a<td>b<td>c", "one  x  y\ntwo\na    b  c"),
+        ("<tr><td colspan=2>wide cell<td>z<tr><td>aaaa<td>b<td>c<tr><td colspan=x>d<td>e", "wide cell  z\naaaa  b  c\nd     e"),
         (f"<tr><td>a<td><table>{rows}between</table>", "a\nbetween\n\na  b"),
     ):
         assert html_layout.page_text(f"<table>{table}</table>") == want
 
 
+def test_tables_stay_in_proportion_to_their_page():
+    cell = "<td>" + "x" * 20_000 + "<tr>"
+    page = f"<table><tr>{cell}{'<td>a<td>b<tr>' * 3000}{'<td colspan=9999>a<td>b<tr>' * 1000}</table>"
+    assert len(html_layout.page_text(page)) < 6 * len(page)
+
+
+def test_all_that_a_browser_shows_is_kept():
+    for page, want in (
+        ("a<math><mi>x</mi><mo>=</mo><annotation>no</annotation></math>", "ax="),
+        ("<svg><title>no</title><desc>no</desc><text>label</text></svg>", "label"),
+        ("<div style='visibility:hidden'>no<p>no<b style='visibility: visible'>yes</b></p><i style='display:none'><b style='visibility:visible'>no</b></i></div>", "yes"),
+    ):
+        assert html_layout.page_text(page) == want
+
+
 def labelled(spark):
     """Plain texts, and texts that shout, repeat themselves and hold insults; made up for the test."""
     good = [prose(150) for _ in range(150)]
