@@ -186,7 +186,7 @@ def compact_table(spark: SparkSession, table_path: str, feed: str, start_ms: int
     merge_segments(spark, table_path, "interval_start", schemas, start_ms, end_ms, width_ms)
 
 
-def _load(rows: DataFrame, table_path: str, feed: str, spans: list[Span], width_ms: int) -> int:
+def load_intervals(rows: DataFrame, table_path: str, feed: str, spans: list[Span], width_ms: int) -> int:
     """Puts the rows in place of the spans' intervals and counts them, in one commit. Returns their number."""
     load = Load(rows.sparkSession, table_path, spans)
     written = load.write(rows)
@@ -237,7 +237,7 @@ def _export(
             "interval_start", F.lit(interval.start_ms).cast("bigint")
         )
         # Intervals of runs off the grid overlap; each replaces only its own rows.
-        return _load(staged, table_path, feed, [(interval.start_ms, interval.start_ms + 1)], INTERVAL_MS)
+        return load_intervals(staged, table_path, feed, [(interval.start_ms, interval.start_ms + 1)], INTERVAL_MS)
 
     loaded = with_retry(load, retries, f"load {interval.key}")
     with_retry(lambda: delete_own_path(spark, staged_path), retries, f"clean {interval.key}")
@@ -309,7 +309,7 @@ def _load_spans(rows: DataFrame, ms_col: str, table_path: str, feed: str, spans:
     placed = profile_reshape(placed, "interval_start") if feed == PEOPLE else placed
     by_hour = placed.withColumn("_hour", F.floor(F.col("interval_start") / CLUSTER_MS)).hint("rebalance", F.col("_hour"))
     # Adaptive execution divides busy hours and joins quiet ones.
-    return _load(by_hour.drop("_hour").sortWithinPartitions("interval_start"), table_path, feed, spans, width_ms)
+    return load_intervals(by_hour.drop("_hour").sortWithinPartitions("interval_start"), table_path, feed, spans, width_ms)
 
 
 def backfill_events(

@@ -22,7 +22,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +97,20 @@ def within(position: str, spans: Iterable[Span]) -> Column:
     c = F.col(position)
     found = joined(spans)
     single = [lo for lo, hi in found if hi == lo + 1]
-    return reduce(or_, [(c >= lo) & (c < hi) for lo, hi in found if hi > lo + 1], c.isin(single))
+    tests = [c.isin(single), *((c >= lo) & (c < hi) for lo, hi in found if hi > lo + 1)]
+    while len(tests) > 1:  # in pairs, since Spark cannot take in a long chain
+        tests = [a | b for a, b in zip(tests[::2], tests[1::2], strict=False)] + tests[len(tests) // 2 * 2 :]
+    return tests[0]
+
+
+def whole_folders(spark: SparkSession, path: str, spans: Iterable[Span]) -> list[Span]:
+    """All that the folders of these positions serve, and those that hold rows they no longer serve.
+
+    Once this is replaced, ``remove_unused`` leaves no former row of the spans behind.
+    """
+    listed, wanted = segments(spark, path), joined(spans)
+    touched = {s.folder for s in listed if s.cut or any(s.lo < hi and lo < s.hi for lo, hi in wanted)}
+    return joined((s.lo, s.hi) for s in listed if s.folder in touched)
 
 
 def read_segments(
