@@ -1,31 +1,37 @@
 """Removes every byte that lies in a 200-byte string found more than once in the corpus.
 
-Sorting all suffixes of a corpus would move its size many times over, so only
-suffixes that can matter are sorted:
-
-1. Prefix polynomial hashes give the hash of any substring in one step. In every
-   200-byte window the smallest hash of a short gram picks an anchor. Equal
-   windows pick the same gram at the same place, so repeated text always meets
-   at an anchor, and windows side by side mostly share one.
+Suffixes are sorted as in a suffix array. Two of them are compared by a binary
+search for the longest start that they share, with prefix polynomial hashes
+telling in one step whether two substrings are alike. Sorting all suffixes of a
+corpus in one order would move its size many times over, so they are first
+divided into groups in which all equals meet:
+
+1. In every 200-byte window the smallest hash of a short gram picks an anchor.
+   Equal windows pick the same gram at the same place, and windows side by side
+   mostly share one.
 2. An anchor whose whole span (all bytes of its windows) occurs again has only
-   repeated windows. Where just the gram occurs again, as at the edges of a
-   repeated passage, the spans are compared: their suffixes are sorted by the
-   hash of their first 200 bytes, and equal neighbours are verified byte by byte.
-3. Every document's repeated windows come together, and their bytes go.
-
-Counts are summed before each shuffle. A gram with very many different spans is
-settled window by window, so that no task holds an unbounded group.
+   repeated windows. Spans count as equal if a 128-bit cryptographic digest of
+   their bytes is.
+3. Where just the gram occurs again, as at the edges of a repeated passage, the
+   suffixes that lie alike to the gram are merge-sorted. Neighbours that share
+   200 bytes by their hashes are repeated once their bytes prove equal.
+4. Every document's repeated windows come together, and their bytes go.
+
+Counts are summed before each shuffle. A gram with very many different spans
+would make too large a group for one task. Its windows are counted across tasks
+instead, by their bytes, which gives the same result.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from gavel.llm.common import staged
 from gavel.sources.tables import read_table
@@ -38,7 +44,6 @@ CROWDED = 10_000
 PIECE = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTES = np.random.default_rng(23).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: list[np.ndarray] = []
 
 
@@ -51,13 +56,73 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def substring_hashes(raw: np.ndarray, length: int) -> np.ndarray:
-    """The polynomial hash of the ``length`` bytes from every position, by differences of prefix hashes."""
-    if len(raw) < length:
-        return np.zeros(0, np.uint64)
-    power, inverse = _powers_up_to(len(raw))
-    prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[raw] * power, dtype=np.uint64)))
-    return (prefix[length:] - prefix[:-length]) * inverse[: len(raw) - length + 1]
+class PrefixHashes:
+    """Polynomial hashes of all prefixes, from which that of any substring follows by a difference.
+
+    ``seed`` picks the values that stand for the 256 bytes.
+    """
+
+    def __init__(self, raw: np.ndarray, seed: int = 23):
+        values = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
+        power, self.inverse = _powers_up_to(len(raw) + 1)
+        self.raw = raw
+        self.prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[raw] * power[:-1], dtype=np.uint64)))
+
+    def of_length(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes from every position."""
+        if len(self.raw) < length:
+            return np.zeros(0, np.uint64)
+        return (self.prefix[length:] - self.prefix[:-length]) * self.inverse[: len(self.raw) - length + 1]
+
+    def shared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many bytes, LENGTH at most, the suffixes at ``left`` and ``right`` share: a binary search."""
+        known, step = np.zeros(len(left), np.int64), 1 << (LENGTH.bit_length() - 1)
+        from_left, from_right = self.prefix[left], self.prefix[right]
+        by_left, by_right = self.inverse[left], self.inverse[right]
+        while step:
+            tried = np.minimum(known + step, LENGTH)
+            alike = (self.prefix[left + tried] - from_left) * by_left == (self.prefix[right + tried] - from_right) * by_right
+            known = np.where(alike, tried, known)
+            step >>= 1
+        return known
+
+    def precedes(self, left: np.ndarray, right: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
+        """Whether the suffix at ``left`` sorts before that at ``right`` by its first LENGTH bytes."""
+        at = self.shared(left, right)
+        differ = at < LENGTH
+        at = np.where(differ, at, 0)
+        return np.where(differ, self.raw[left + at] < self.raw[right + at], or_equal)
+
+
+def sort_suffixes(hashes: PrefixHashes, suffixes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The order that sorts the suffixes of each group; ``groups`` is ascending.
+
+    A merge sort from runs of one upwards, in all groups at once: a suffix
+    moves on by the number of those in the neighbouring run that precede it.
+    """
+    n = len(suffixes)
+    order = np.arange(n)
+    first = np.searchsorted(groups, groups, "left")
+    end = np.searchsorted(groups, groups, "right")
+    rank, width = order - first, 1
+    largest = int((end - first).max(initial=0))
+    while width < largest:
+        run = rank // width
+        low = np.minimum(first + (run ^ 1) * width, end)
+        start, high = low.copy(), np.minimum(low + width, end)
+        later = run % 2 == 1
+        open_ = np.flatnonzero(low < high)
+        while len(open_):
+            middle = (low[open_] + high[open_]) // 2
+            before = hashes.precedes(suffixes[order[middle]], suffixes[order[open_]], later[open_])
+            low[open_[before]] = middle[before] + 1
+            high[open_[~before]] = middle[~before]
+            open_ = open_[low[open_] < high[open_]]
+        place = first + run // 2 * 2 * width + rank % width + (low - start)
+        merged = np.empty_like(order)
+        merged[place] = order
+        order, width = merged, 2 * width
+    return order
 
 
 def _windows(ends: np.ndarray, size: int) -> np.ndarray:
@@ -71,7 +136,7 @@ def anchors(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     windows = _windows(ends, len(raw))
     if not len(windows):
         return windows, windows, np.zeros(0, np.uint64)
-    grams = substring_hashes(raw, GRAM)
+    grams = PrefixHashes(raw).of_length(GRAM)
     # The upper half of the hash decides; the place settles ties in favour of the first.
     least = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
     reach = 1
@@ -108,7 +173,7 @@ def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ends = np.cumsum([len(p) for p in parts])
             first, count, gram = anchors(np.frombuffer(joined, np.uint8), ends)
             part = np.searchsorted(ends, first, "right")
-            spans = [xxh3_64_intdigest(joined[a : a + n]) for a, n in zip(first.tolist(), (count + LENGTH - 1).tolist(), strict=True)]
+            spans = [blake2b(joined[a : a + n], digest_size=16).digest() for a, n in zip(first.tolist(), (count + LENGTH - 1).tolist(), strict=True)]
             start = first - (ends - [len(p) for p in parts])[part] + np.array(offsets)[part]
             yield pd.DataFrame(
                 {
@@ -116,7 +181,7 @@ def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "start": start,
                     "windows": count,
                     "gram": gram.view(np.int64),
-                    "span": np.array(spans, np.uint64).view(np.int64),
+                    "span": spans,
                 }
             )
 
@@ -135,25 +200,38 @@ def _cut_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["row", "start", "windows", "gram", "kinds", "bytes"])
 
 
-def repeated_windows(parts: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Part and offset of every window that another part of the same group holds too.
+def repeated_windows(parts: list[bytes], grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Part and offset of every window that another part with the same gram holds too.
 
-    Suffixes are sorted by group and by the hash of their first LENGTH bytes;
-    equal neighbours count only if their bytes are equal.
+    Each part is the span of an anchor, whose gram hash is in ``grams``.
     """
     raw, ends = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts])
+    starts = ends - [len(p) for p in parts]
     windows = _windows(ends, len(raw))
     part = np.searchsorted(ends, windows, "right")
-    hashes = substring_hashes(raw, LENGTH)[windows]
-    order = np.lexsort((hashes, groups[part]))
-    same = np.flatnonzero((np.diff(hashes[order]) == 0) & (np.diff(groups[part[order]]) == 0))
-    found = np.zeros(len(windows), bool)
+    # The anchor is the first place in the span where the gram stands.
+    found = PrefixHashes(raw).of_length(GRAM).view(np.int64)
+    holder = np.searchsorted(ends, np.arange(len(found)), "right")
+    held = np.flatnonzero(found == grams[holder])
+    anchor = held[np.searchsorted(held, starts)]
+    # Only windows that lie alike to the same gram can be equal.
+    groups = np.unique(grams, return_inverse=True)[1][part] * CHOICES + anchor[part] - windows
+    by_group = np.argsort(groups, kind="stable")
+    suffixes, groups = windows[by_group], groups[by_group]
     views = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)
-    for at in range(0, len(same), 1 << 14):
-        left, right = order[same[at : at + (1 << 14)]], order[same[at : at + (1 << 14)] + 1]
-        equal = (views[windows[left]] == views[windows[right]]).all(1)
-        found[left[equal]] = found[right[equal]] = True
-    return part[found], windows[found] - (ends - [len(p) for p in parts])[part[found]]
+    for seed in itertools.count(23):
+        hashes = PrefixHashes(raw, seed)
+        order = sort_suffixes(hashes, suffixes, groups)
+        left, right = order[:-1], order[1:]
+        near = np.flatnonzero(groups[left] == groups[right])
+        same = near[hashes.shared(suffixes[left[near]], suffixes[right[near]]) == LENGTH]
+        left, right = left[same], right[same]
+        steps = range(0, len(same), 1 << 14)
+        if all(np.array_equal(views[suffixes[left[i : i + (1 << 14)]]], views[suffixes[right[i : i + (1 << 14)]]]) for i in steps):
+            break  # else two different windows have the same hash, and others are tried
+    repeated = np.zeros(len(windows), bool)
+    repeated[by_group[left]] = repeated[by_group[right]] = True
+    return part[repeated], (windows - starts[part])[repeated]
 
 
 def _settle(rows: pd.DataFrame) -> pd.DataFrame:
@@ -181,9 +259,12 @@ def _settle_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 STRETCH = "row long, start long, windows long"
 
 
-def repeated_stretches(rows: DataFrame) -> DataFrame:
-    """Stretches of windows (row, start, windows) whose LENGTH bytes occur more than once; rows hold row and text."""
-    marks = staged(rows.mapInPandas(_anchor_batches, f"{STRETCH}, gram long, span long"), "anchors")
+def repeated_stretches(rows: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """Stretches of windows (row, start, windows) whose LENGTH bytes occur more than once; rows hold row and text.
+
+    Grams with more than ``crowded`` different spans are divided among tasks.
+    """
+    marks = staged(rows.mapInPandas(_anchor_batches, f"{STRETCH}, gram long, span binary"), "anchors")
     spans = marks.groupBy("gram", "span").agg(F.count("*").alias("times"), F.min(F.struct("row", "start", "windows")).alias("first"))
     grams = spans.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("times").alias("total")).where("total > 1")
     spans = staged(spans.join(grams, "gram").select("gram", "span", "times", "kinds", "first.*"), "repeated_grams")
@@ -193,16 +274,18 @@ def repeated_stretches(rows: DataFrame) -> DataFrame:
     asked = spans.where("kinds > 1").groupBy("row").agg(F.collect_list(F.struct("start", "windows", "gram", "kinds")).alias("spans"))
     cut = rows.join(asked, "row").dropDuplicates(["row"]).select("row", "text", "spans")
     cut = staged(cut.mapInPandas(_cut_batches, f"{STRETCH}, gram long, kinds long, bytes binary"), "open_spans")
-    few = cut.where(F.col("kinds") <= CROWDED).repartition("gram").sortWithinPartitions("gram")
+    few = cut.where(F.col("kinds") <= crowded).repartition("gram").sortWithinPartitions("gram")
     edges = few.mapInPandas(_settle_batches, STRETCH)
 
-    each = cut.where(F.col("kinds") > CROWDED).select(
+    each = cut.where(F.col("kinds") > crowded).select(
         "row", "start", "bytes", F.explode(F.sequence(F.lit(0), F.col("windows").cast("int") - 1)).alias("at")
     )
-    window = F.substring("bytes", F.col("at") + 1, F.lit(LENGTH))
-    each = each.select("row", (F.col("start") + F.col("at")).alias("start"), F.xxhash64(window).alias("h"), F.crc32(window).alias("c"))
-    often = each.groupBy("h", "c").count().where("count > 1").select("h", "c")
-    single = each.join(often, ["h", "c"]).select("row", "start", F.lit(1).cast("long").alias("windows"))
+    each = each.select("row", (F.col("start") + F.col("at")).alias("start"), F.substring("bytes", F.col("at") + 1, F.lit(LENGTH)).alias("window"))
+    each = each.withColumn("hash", F.xxhash64("window"))
+    # Only windows whose hash occurs again are compared as they are.
+    likely = each.join(each.groupBy("hash").count().where("count > 1").select("hash"), "hash")
+    often = staged(likely.groupBy("window").count().where("count > 1").select("window"), "crowded_windows")
+    single = likely.join(often, "window").select("row", "start", F.lit(1).cast("long").alias("windows"))
     return whole.union(edges).union(single)
 
 
@@ -226,7 +309,7 @@ def _remove_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield found
 
 
-def remove_repeated(documents: DataFrame) -> DataFrame:
+def remove_repeated(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes left, of every document.
 
     A null text counts as empty, and texts under 200 bytes never change.
@@ -237,7 +320,7 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
     long_enough = rows.where(F.octet_length("text") >= LENGTH).select("row", "text")
-    found = repeated_stretches(long_enough).groupBy(F.col("row").alias("_row"))
+    found = repeated_stretches(long_enough, crowded).groupBy(F.col("row").alias("_row"))
     found = found.agg(F.collect_set(F.struct("start", "windows")).alias("stretches"))
     joined = rows.join(found, F.col("row") == F.col("_row"), "left").select("doc_id", "text", "stretches")
     return joined.mapInPandas(_remove_batches, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -62,18 +62,59 @@ def test_crowded_nodes_are_split_without_losing_links(spark):
     assert sorted(split) == sorted(simhash_index.components(simhash_index.links(df)).collect())
 
 
-def test_repeated_bytes_equal_brute_force(spark, texts):
+def without_repeats(texts):
+    """Id, size, removed bytes and what is left of every text, from all its 200-byte strings."""
     data = [(t or "").encode() for t in texts]
-    seen = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
+    seen = Counter(hash(b[i : i + 200]) for b in data for i in range(len(b) - 199))
     want = []
     for i, b in enumerate(data):
         gone = bytearray(len(b))
         for at in range(len(b) - 199):
-            if seen[b[at : at + 200]] > 1:
+            if seen[hash(b[at : at + 200])] > 1:
                 gone[at : at + 200] = b"\1" * 200
         want.append((i, len(b), sum(gone), bytes(x for x, g in zip(b, gone, strict=True) if not g)))
-    got = repeated_text.remove_repeated(documents(spark, texts)).collect()
-    assert sorted((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in got) == want
+    return want
+
+
+def repeats_removed(df, **options):
+    got = repeated_text.remove_repeated(df, **options).collect()
+    return sorted((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in got)
+
+
+def test_repeated_bytes_equal_brute_force(spark, texts):
+    assert repeats_removed(documents(spark, texts)) == without_repeats(texts)
+
+
+def noise(n):
+    return "".join(map(chr, RNG.integers(97, 123, n)))
+
+
+def test_a_passage_in_many_contexts_goes_however_it_is_divided(spark):
+    passage = noise(260)
+    # Shared stretches of 150 to 260 characters, so that some reach 200 bytes and some do not.
+    texts = [noise(150) + passage[int(a) : int(b)] + noise(150) for a, b in zip(RNG.integers(0, 55, 200), RNG.integers(205, 261, 200), strict=True)]
+    want = without_repeats(texts)
+    assert 0 < sum(removed > 0 for _, _, removed, _ in want) < 200
+    assert repeats_removed(documents(spark, texts)) == want
+    assert repeats_removed(documents(spark, texts), crowded=20) == want
+
+
+def test_repeats_across_the_cuts_of_a_very_long_text_are_found(spark):
+    passage = noise(900)
+    long_text = noise(repeated_text.PIECE - 400) + passage + noise(5000)
+    texts = [long_text, noise(300) + passage[200:700] + noise(300)]
+    want = without_repeats(texts)
+    assert [removed for _, _, removed, _ in want] == [500, 500]
+    assert repeats_removed(documents(spark, texts)) == want
+
+
+def test_suffixes_are_sorted_as_text_within_their_groups():
+    raw = np.frombuffer(b"ab" * 150 + b"aab" * 150 + b"ab" * 150, np.uint8)
+    suffixes = RNG.permutation(len(raw) - repeated_text.LENGTH)
+    groups = np.sort(RNG.integers(0, 5, len(suffixes)))
+    order = repeated_text.sort_suffixes(repeated_text.PrefixHashes(raw), suffixes, groups)
+    text = lambda i: raw[suffixes[i] : suffixes[i] + repeated_text.LENGTH].tobytes()
+    assert order.tolist() == sorted(range(len(suffixes)), key=lambda i: (groups[i], text(i)))
 
 
 def test_ledger_measures_equal_plain_counts(spark, texts):
