@@ -10,8 +10,8 @@ divided into groups in which all equals meet:
    Equal windows pick the same gram at the same place, and windows side by side
    mostly share one.
 2. An anchor whose whole span (all bytes of its windows) occurs again has only
-   repeated windows. Spans count as equal if a 128-bit cryptographic digest of
-   their bytes is.
+   repeated windows. Among spans with the same gram, equal ones are told by a
+   64-bit cryptographic digest of all their bytes.
 3. Where just the gram occurs again, as at the edges of a repeated passage, the
    suffixes that lie alike to the gram are merge-sorted. Neighbours that share
    200 bytes by their hashes are repeated once their bytes prove equal.
@@ -173,7 +173,7 @@ def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ends = np.cumsum([len(p) for p in parts])
             first, count, gram = anchors(np.frombuffer(joined, np.uint8), ends)
             part = np.searchsorted(ends, first, "right")
-            spans = [blake2b(joined[a : a + n], digest_size=16).digest() for a, n in zip(first.tolist(), (count + LENGTH - 1).tolist(), strict=True)]
+            spans = [blake2b(joined[a : a + n], digest_size=8).digest() for a, n in zip(first.tolist(), (count + LENGTH - 1).tolist(), strict=True)]
             start = first - (ends - [len(p) for p in parts])[part] + np.array(offsets)[part]
             yield pd.DataFrame(
                 {
@@ -181,7 +181,7 @@ def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "start": start,
                     "windows": count,
                     "gram": gram.view(np.int64),
-                    "span": spans,
+                    "span": np.frombuffer(b"".join(spans), np.int64),
                 }
             )
 
@@ -264,7 +264,7 @@ def repeated_stretches(rows: DataFrame, crowded: int = CROWDED) -> DataFrame:
 
     Grams with more than ``crowded`` different spans are divided among tasks.
     """
-    marks = staged(rows.mapInPandas(_anchor_batches, f"{STRETCH}, gram long, span binary"), "anchors")
+    marks = staged(rows.mapInPandas(_anchor_batches, f"{STRETCH}, gram long, span long"), "anchors")
     spans = marks.groupBy("gram", "span").agg(F.count("*").alias("times"), F.min(F.struct("row", "start", "windows")).alias("first"))
     grams = spans.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("times").alias("total")).where("total > 1")
     spans = staged(spans.join(grams, "gram").select("gram", "span", "times", "kinds", "first.*"), "repeated_grams")
