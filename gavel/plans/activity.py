@@ -12,6 +12,8 @@ from gavel.sources.schemas import EVENT_SCHEMA, INTERVAL_COLUMN
 from gavel.sources.tables import Tables
 
 VIEW, BID = "auction_viewed", "bid_placed"
+# Deliveries that agree in these are the same event. Without an insert_id nothing tells them apart.
+SAME_EVENT = ["insert_id", "event", "distinct_id", "time"]
 # Width of the time slices in which events are matched with profiles.
 SLICE_MS = 3_600_000
 
@@ -23,7 +25,7 @@ def events_deduplicated(events: DataFrame) -> DataFrame:
     insert_id cannot be told from a new one, so each such row is kept.
     """
     columns = EVENT_SCHEMA.fieldNames()
-    known = events.where("insert_id IS NOT NULL").groupBy("insert_id", "event", "distinct_id", "time")
+    known = events.where("insert_id IS NOT NULL").groupBy(*SAME_EVENT)
     first = known.agg(F.min(F.struct("processing_time", "properties")).alias("first"), F.count("*").alias("deliveries"))
     single = events.where("insert_id IS NULL").select(*columns, F.lit(1).cast("bigint").alias("deliveries"))
     return first.select("*", "first.*").select(*columns, "deliveries").unionByName(single)
