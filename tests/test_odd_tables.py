@@ -4,13 +4,13 @@ are covered in their own test."""
 
 import pytest
 
-from gavel.plans import accounting, exports, monitoring, profiles, reference_sql, reference_sql_names
+from gavel.plans import accounting, aftersale, exports, monitoring, profiles, reference_sql, reference_sql_names
 from gavel.streaming import windows
 from tests.compare import assert_same
 from tests.conftest import data_root
 from tests.test_auction_views import VIEWS
 
-MODULES = [accounting, exports, monitoring, profiles, windows]
+MODULES = [accounting, aftersale, exports, monitoring, profiles, windows]
 
 
 def _jobs():
