@@ -1,8 +1,9 @@
 """Scores texts for quality by attention over their passages.
 
 A document is a bag of passages, and only the document is labelled. Every
-passage is encoded as a small vector. A model learns, from the labels, a hidden
-representation of passages, gated attention weights that say how much each
+passage is encoded as a small vector: measures of its form, and its words,
+hashed into buckets. A model learns, from the labels, weights for all of these
+that give a hidden representation of passages, gated attention weights that say how much each
 passage counts, and a classifier over the weighted sum, as in attention-based
 multiple-instance learning. Spark encodes and scores all passages; the small
 model itself is fitted on a bounded sample of labelled documents.
@@ -11,6 +12,8 @@ model itself is fitted on a bounded sample of labelled documents.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -21,15 +24,22 @@ from gavel.llm.common import fold, staged
 from gavel.sources.tables import read_table
 
 PASSAGE_WORDS = 128
-# What a passage's vector holds, in this order.
+# What a passage's vector holds first, in this order. The share of its words in every bucket follows.
 ENCODED = (
     "distinct words", "distinct word pairs", "commonest neighbour pair repeats", "mean word length", "words in capitals",
     "capitalised words", "digits", "symbols", "sentence ends", "commas", "exclamations", "line breaks", "share of a full passage",
 )
-WIDTH = len(ENCODED)
+WORD_BUCKETS = 64
+WIDTH = len(ENCODED) + WORD_BUCKETS
 SYMBOLS, DIGITS = b"#*$%&|<>_=~^@\\{}[]", b"0123456789"
 
 
+@lru_cache(1 << 16)
+def _bucket(word: str) -> int:
+    """The word's bucket, whatever its capitals and the punctuation around it."""
+    return crc32(word.lower().strip(".,;:!?\"'()").encode("utf-8", "replace")) % WORD_BUCKETS
+
+
 def _encode(words: list[str]) -> list[float]:
     n = len(words)
     joined = " ".join(words)
@@ -50,6 +60,7 @@ def _encode(words: list[str]) -> list[float]:
         min(joined.count("!") / n, 4.0),
         0.0,
         n / PASSAGE_WORDS,
+        *(np.bincount(list(map(_bucket, words)), minlength=WORD_BUCKETS) / n),
     ]
 
 
@@ -104,6 +115,8 @@ class AttentionModel:
         """Adam on the log loss, over shuffled batches of documents."""
         everything = np.vstack(bags)
         self.mean, self.spread = everything.mean(0), everything.std(0) + 1e-3
+        # Words are many, so each starts with less weight than a measure of form.
+        self.spread[len(ENCODED) :] *= np.sqrt(WORD_BUCKETS / len(ENCODED)) * 2
         draw, step = np.random.default_rng(3), 0
         m = {k: np.zeros_like(v) for k, v in self.p.items()}
         v = {k: np.zeros_like(x) for k, x in self.p.items()}

@@ -290,6 +290,16 @@ def test_scores_tell_held_out_texts_apart(spark):
         assert score(docs, labels.limit(0), folds).count() == 302
 
 
+def test_quality_is_learned_from_words_where_form_tells_nothing(spark):
+    good, bad = ["good", "fine", "sound", "clear"], ["poor", "dull", "cheap", "wrong"]
+    # Every text has the same shape, and one passage of two holds words of its class.
+    texts = [" ".join([*RNG.choice(VOCABULARY, 128), *RNG.choice(VOCABULARY, 98), *RNG.choice(good if i % 2 else bad, 30)]) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    scores = quality_attention.score_documents(documents(spark, texts), labels)
+    held = scores.where(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0).collect()
+    assert len(held) > 50 and np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in held]) > 0.9
+
+
 def test_language_from_words_and_ngrams(spark):
     other = ["zw" + w[::-1] + "ogh" for w in VOCABULARY]
     rows = [(i, "xx" if i % 2 else "yy", prose(30) if i % 2 else " ".join(RNG.choice(other, 30))) for i in range(200)]
