@@ -2,7 +2,7 @@
 
 Words are hashed to features weighted by inverse document frequency, which is
 counted over the whole corpus. A randomised singular value decomposition, whose
-products Spark sums over a sample of passages and the benchmark's own items,
+products Spark sums over all passages, together with the benchmark's own items
 gives a small latent space in which words that occur together lie close. Every
 passage of every document is then compared with every item by cosine. Items
 whose words are frequent, be it because the item itself was copied often, weigh
@@ -12,6 +12,8 @@ candidate two checks follow: the longest common subsequence of words must cover
 most of the item, and so must the item's rarest words, which stand for its
 answer. Both allow words to be put in, left out or changed in between.
 
+The words of all texts are hashed once and written out; each step reads them from there.
+
 The benchmark is a given set of queries. It is sent to the tasks in blocks of a
 fixed greatest size.
 """
@@ -21,7 +23,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -42,12 +44,12 @@ COMMON_SUBSEQUENCE = 0.75
 ANSWER_SHARE = 0.25
 ANSWER_FOUND = 0.7
 ITEM_BLOCK = 5000
-SAMPLE_DOCUMENTS = 5000
-SAMPLE_PARTS = 16
-PIECE_BYTES = 1 << 21
+PIECE_BYTES, PIECE_WORDS = 1 << 21, 1 << 18
+# Occurrences of a feature that are added up as whole rows, and rows at a time, so that they stay in the processor's cache.
+TOGETHER, ROWS_AT_ONCE = 16, 1024
 
-# Columns in which the parts of a product are summed: small enough for any task, and for the driver to take in turn.
-PRODUCT_ROWS = 1024
+# Rows in which the parts of a product are summed: few, so that one task can add up those of very many others.
+PRODUCT_ROWS = 64
 # An item of so many words must stand word for word in a text, and one of fewer must be the whole text.
 EXACT_WORDS, TELLING_WORDS = 12, 5
 # Chinese and Japanese write no blanks, so each of their characters counts as a word.
@@ -86,22 +88,48 @@ def _pieces(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, list[str]]]:
         yield np.array(ids), texts
 
 
+def _hashed(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The batch's ids, hashed words and bounds in pieces, from its texts or from a table of ``hashed_documents``."""
+    if "words" not in batch:
+        for ids, texts in _pieces(batch):
+            yield ids, *hashed_words(texts)
+        return
+    ids, words = batch["doc_id"].to_numpy(), batch["words"].to_list()
+    ends = np.cumsum([len(w) // 4 for w in words], dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // PIECE_WORDS, prepend=0))
+    for a, b in pairwise(np.unique([0, *cuts, len(words)])):
+        hashes = np.frombuffer(b"".join(words[a:b]), "<u4").astype(np.uint64)
+        yield ids[a:b], hashes, np.append(0, ends[a:b] - (ends[a - 1] if a else 0))
+
+
+def hashed_documents(documents: DataFrame) -> DataFrame:
+    """doc_id and ``words``, the hashes of all words in turn, 4 bytes each; very long texts have several rows."""
+
+    def hash_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ids, hashes, bounds in _hashed(batch):
+                words = hashes.astype("<u4")
+                yield pd.DataFrame({"doc_id": ids, "words": [words[a:b].tobytes() for a, b in pairwise(bounds)]})
+
+    return documents.select("doc_id", "text").mapInPandas(hash_texts, "doc_id long, words binary")
+
+
 def run_frequencies(documents: DataFrame) -> tuple[np.ndarray, int, int]:
-    """Runs of words per feature over all documents, the number of runs, and that of documents."""
+    """Runs of words per feature over all documents or their hashed words, the number of runs, and that of rows."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, runs, size = np.zeros(FEATURES + 1, np.int64), 0, 0
         for batch in batches:
             size += len(batch)
-            for _, texts in _pieces(batch):
-                hashes, bounds = hashed_words(texts)
+            for _, hashes, bounds in _hashed(batch):
                 table = np.sort(_runs(_features(hashes), bounds)[0], axis=1)
                 seen += np.bincount(table[np.diff(table, axis=1, prepend=-1) != 0], minlength=FEATURES + 1)
                 runs += len(table)
         found = np.flatnonzero(seen[:FEATURES])
         yield pd.DataFrame({"feature": np.append(found, [-1, -2]), "runs": np.append(seen[found], [runs, size])})
 
-    rows = documents.select("doc_id", "text").mapInPandas(count, "feature long, runs long")
+    content = "words" if "words" in documents.columns else "text"
+    rows = documents.select("doc_id", content).mapInPandas(count, "feature long, runs long")
     found = rows.groupBy("feature").agg(F.sum("runs").alias("runs")).toPandas().set_index("feature")["runs"]
     return found.reindex(range(FEATURES), fill_value=0).to_numpy(), int(found.get(-1, 0)), int(found.get(-2, 0))
 
@@ -146,60 +174,116 @@ def _passage_sums(values: np.ndarray, text_of: np.ndarray) -> np.ndarray:
     return total
 
 
-def _gram_product(texts: list[str], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'(A basis) for the unit-length TF-IDF rows A of the texts' passages, each one run of words here."""
-    hashes, bounds = hashed_words(texts)
-    out = np.zeros_like(basis)
-    if len(hashes):
-        features = _features(hashes)
-        table, _, _, run_of = _runs(features, bounds)
-        squares = _run_sums(_with_zeros(idf[:, None] ** 2), table)
-        inner = _run_sums(_with_zeros(basis * idf[:, None]), table) / (squares + 1e-6)
-        for k in range(basis.shape[1]):
-            out[:, k] = np.bincount(features, inner[run_of, k], FEATURES)
-    return out * idf[:, None]
-
-
-def latent_space(sample: DataFrame, items: list[str], idf: np.ndarray) -> np.ndarray:
-    """Features by latent dimensions, from the randomised decomposition of sampled passages and items.
-
-    A random basis is multiplied by A'A, where the items weigh as much as the
-    sample so that the space tells items apart. A second product gives the
-    spread of ordinary passages in that space; scaling it to be the same in
-    every direction takes out what all texts of a language have in common.
-    Every part of the sample sums its own product, Spark adds up the parts, and
-    the total reaches the driver in slices.
+def _weighted(idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """What each feature adds to a run's product with the basis and, in the last column, to its squared length."""
+    return _with_zeros(np.hstack([basis * idf[:, None], idf[:, None] ** 2]).astype(np.float32))
+
+
+def _products(hashes: np.ndarray, bounds: np.ndarray, weighted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' runs of words, their TF-IDF rows times the basis, and the rows' lengths."""
+    table = _once(_runs(_features(hashes), bounds)[0])
+    sums = _run_sums(weighted, table)
+    return table, sums[:, :-1], np.sqrt(sums[:, -1:] + 1e-6)
+
+
+def _gram_product(hashes: np.ndarray, bounds: np.ndarray, weighted: np.ndarray) -> np.ndarray:
+    """A'(A basis) for the unit-length TF-IDF rows A of the texts' runs; its own rows are still to be weighted."""
+    table, inner, lengths = _products(hashes, bounds, weighted)
+    telling = (weighted[:, -1] > 0)[table]
+    return _feature_sums(inner / lengths**2, table[telling], np.repeat(np.arange(len(table)), telling.sum(1)))
+
+
+def _feature_sums(rows: np.ndarray, features: np.ndarray, row_of: np.ndarray) -> np.ndarray:
+    """For each feature the sum of the rows it occurs in.
+
+    Up to ``TOGETHER`` occurrences are added up as whole rows first, which
+    leaves few numbers to be added column by column.
     """
-    basis = np.random.default_rng(2).normal(size=(FEATURES, RANK)).astype(np.float32)
-    product = _sample_product(sample, idf, basis)
-    own = _gram_product(items, idf, basis)
-    basis = np.linalg.qr(product + own * (np.linalg.norm(product) / max(np.linalg.norm(own), 1e-9) or 1.0))[0].astype(np.float32)
-    size, directions = np.linalg.eigh(basis.T @ _sample_product(sample, idf, basis))
-    even = directions / np.sqrt(size.clip(0) + 1e-3 * max(size.max(), 1e-9))
-    return (basis @ even.astype(np.float32)) * idf[:, None]
+    order = np.argsort(features.astype(np.uint16), kind="stable")
+    features, row_of = features[order], row_of[order]
+    first = np.flatnonzero(np.diff(features, prepend=-1))
+    place = np.arange(len(features)) - np.repeat(first, np.diff(np.append(first, len(features))))
+    starts = np.flatnonzero(place % TOGETHER == 0)
+    sizes = np.diff(np.append(starts, len(features)))
+    longest_first = np.argsort(-sizes, kind="stable")
+    starts, sizes = starts[longest_first], sizes[longest_first]
+    sums = np.empty((len(starts), rows.shape[1]), rows.dtype)
+    for at in range(0, len(starts), ROWS_AT_ONCE):
+        part, own, size = (values[at : at + ROWS_AT_ONCE] for values in (sums, starts, sizes))
+        part[:] = rows[row_of[own]]
+        for k in range(1, size[0]):
+            longer = np.count_nonzero(size > k)
+            part[:longer] += rows[row_of[own[:longer] + k]]
+    total, features = np.empty((FEATURES, rows.shape[1]), order="F"), features[starts]
+    for k, column in enumerate(np.ascontiguousarray(sums.T)):
+        total[:, k] = np.bincount(features, column, FEATURES)
+    return total
 
 
-def _sample_product(sample: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    shared = sample.sparkSession.sparkContext.broadcast((idf, basis))
+def passage_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """A'(A basis) for the passages A of all rows, each passage one run of words here.
+
+    Every task sums its own product, Spark adds up those of all tasks, and the
+    total, whose size is fixed, reaches the driver in slices.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(_weighted(idf, basis))
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(basis_shape, np.float32)
+        total = np.zeros(shape, order="F")
         for batch in batches:
-            for _, texts in _pieces(batch):
-                total += _gram_product(texts, *shared.value)
-        starts = range(0, len(total), PRODUCT_ROWS)
+            for _, hashes, bounds in _hashed(batch):
+                total += _gram_product(hashes, bounds, shared.value)
+        total = total.astype(np.float32)
+        starts = [at for at in range(0, len(total), PRODUCT_ROWS) if total[at : at + PRODUCT_ROWS].any()]
         yield pd.DataFrame({"start": starts, "total": [total[at : at + PRODUCT_ROWS].tobytes() for at in starts]})
 
     def add(slices: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, np.float32) for part in slices["total"])
-        return pd.DataFrame({"start": slices["start"].iloc[:1], "total": [total.tobytes()]})
+        total = np.zeros(PRODUCT_ROWS * shape[1])
+        for part in slices["total"]:
+            total += np.frombuffer(part, np.float32)
+        return pd.DataFrame({"start": slices["start"].iloc[:1], "total": [total.astype(np.float32).tobytes()]})
+
+    shape, schema = basis.shape, "start int, total binary"
+    product = np.zeros(shape, np.float32)
+    for row in rows.mapInPandas(multiply, schema).groupBy("start").applyInPandas(add, schema).toLocalIterator():
+        product[row["start"] : row["start"] + PRODUCT_ROWS] = np.frombuffer(row["total"], np.float32).reshape(-1, shape[1])
+    shared.destroy()
+    return product * idf[:, None]
 
-    basis_shape, schema = basis.shape, "start int, total binary"
-    product = np.zeros_like(basis)
-    for row in sample.mapInPandas(multiply, schema).groupBy("start").applyInPandas(add, schema).toLocalIterator():
-        product[row["start"] : row["start"] + PRODUCT_ROWS] = np.frombuffer(row["total"], np.float32).reshape(-1, basis_shape[1])
+
+def passage_spread(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """(A basis)'(A basis) for the passages A of all rows: how far they spread in each direction of the basis."""
+    shared = rows.sparkSession.sparkContext.broadcast(_weighted(idf, basis))
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            for _, hashes, bounds in _hashed(batch):
+                _, inner, lengths = _products(hashes, bounds, shared.value)
+                inner /= lengths
+                total += inner.T @ inner
+        yield pd.DataFrame({"place": range(size * size), "total": total.ravel()})
+
+    size = basis.shape[1]
+    sums = rows.mapInPandas(multiply, "place int, total double").groupBy("place").agg(F.sum("total").alias("total")).toPandas()
     shared.destroy()
-    return product
+    return sums.set_index("place")["total"].reindex(range(size * size), fill_value=0.0).to_numpy().reshape(size, size)
+
+
+def latent_space(rows: DataFrame, product: np.ndarray, start: np.ndarray, items: list[str], idf: np.ndarray) -> np.ndarray:
+    """Features by latent dimensions, from the randomised decomposition of all passages and the items.
+
+    ``product`` is A'A times the random basis ``start`` for the passages A. The
+    items weigh as much in it as the passages, so that the space tells items
+    apart. A second product gives the spread of the passages in that space;
+    scaling it to be the same in every direction takes out what all texts of a
+    language have in common.
+    """
+    own = _gram_product(*hashed_words(items), _weighted(idf, start)) * idf[:, None]
+    basis = np.linalg.qr(product + own * (np.linalg.norm(product) / max(np.linalg.norm(own), 1e-9) or 1.0))[0].astype(np.float32)
+    size, directions = np.linalg.eigh(passage_spread(rows, idf, basis))
+    even = directions / np.sqrt(size.clip(0) + 1e-3 * max(size.max(), 1e-9))
+    return (basis @ even.astype(np.float32)) * idf[:, None]
 
 
 def common_subsequence(places: dict[int, int], size: int, words: list[int]) -> int:
@@ -291,8 +375,7 @@ class Items:
 
 
 def _search(batch: pd.DataFrame, space: np.ndarray, items: Items, cosine: float) -> Iterator[tuple[int, int, float, float]]:
-    for ids, texts in _pieces(batch):
-        hashes, bounds = hashed_words(texts)
+    for ids, hashes, bounds in _hashed(batch):
         if not len(hashes):
             continue
         features = _features(hashes)
@@ -318,9 +401,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = COSIN
     ``documents`` needs doc_id and text, ``benchmark`` item_id and text. Null
     and empty texts match nothing, nor do rows without an id. Repeated rows
     give one result. Items of fewer than ``EXACT_WORDS`` words are found only
-    word for word, those of fewer than ``TELLING_WORDS`` only as whole texts. The latent space is fitted on at most about
-    ``SAMPLE_DOCUMENTS`` documents, chosen by hash of the id; the search covers
-    every passage of all documents.
+    word for word, those of fewer than ``TELLING_WORDS`` only as whole texts. The latent space is fitted on every passage
+    of all documents, and the search covers every passage too.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -329,19 +411,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = COSIN
     blocks = max(1, -(-queries.count() // ITEM_BLOCK))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
 
-    seen, total, size = run_frequencies(rows)
+    rows = staged(hashed_documents(rows), "hashed_words")
+    seen, total, _ = run_frequencies(rows)
     idf = np.log((total + 1) / (seen + 0.5)).clip(0).astype(np.float32)
     idf[seen > 0.2 * total] = 0
-    share = min(1.0, SAMPLE_DOCUMENTS / max(size, 1))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    sample = staged(chosen.repartition(SAMPLE_PARTS), "passage_sample").coalesce(SAMPLE_PARTS)
+    start = np.random.default_rng(2).normal(size=(FEATURES, RANK)).astype(np.float32)
+    product = passage_product(rows, idf, start)
 
     found = spark.createDataFrame([], "doc_id long, item_id long, cosine double, share_found double")
     for block in range(blocks):
         own = queries.where(F.col("block") == block).orderBy("item_id", "text").toPandas()
         if not len(own):
             continue
-        space = latent_space(sample, own["text"].to_list(), idf)
+        space = latent_space(rows, product, start, own["text"].to_list(), idf)
         items = Items.prepare(own["item_id"].to_list(), own["text"].to_list(), idf, space)
         shared = spark.sparkContext.broadcast((_with_zeros(space), items))
 

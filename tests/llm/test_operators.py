@@ -214,6 +214,33 @@ def test_benchmark_items_are_found_in_many_copies(spark):
         assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1) for i in want]
 
 
+def test_the_latent_space_is_fitted_on_all_documents(spark, monkeypatch):
+    fit, sizes = latent_decontam.latent_space, []
+    monkeypatch.setattr(latent_decontam, "latent_space", lambda rows, *rest: sizes.append(rows.count()) or fit(rows, *rest))
+    item = prose(20)
+    texts = [prose(8) for _ in range(8000)] + [f"{prose(9)} {item}"]
+    found = latent_decontam.find_leaks(documents(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(8000, 1)]
+    assert sizes == [8001]
+
+
+def test_products_of_passages_equal_those_of_their_matrix(spark):
+    texts = ["", "again " * 40, *(prose(int(n)) for n in RNG.integers(1, 60, 50))]
+    idf = RNG.random(latent_decontam.FEATURES).astype(np.float32) + 0.5
+    idf[::7] = 0
+    basis = RNG.normal(size=(latent_decontam.FEATURES, 5)).astype(np.float32)
+    runs = [words[at : at + 16] for words in map(str.split, texts) for at in range(0, len(words), 16)]
+    matrix = np.zeros((len(runs), latent_decontam.FEATURES), np.float32)
+    for row, run in zip(matrix, runs, strict=True):
+        features = latent_decontam._features(latent_decontam.hashed_words([" ".join(run)])[0])
+        row[features] = idf[features]
+        row /= max(np.linalg.norm(row), 1e-9)
+    rows = documents(spark, texts).repartition(3)
+    inner = matrix @ basis
+    assert np.allclose(latent_decontam.passage_product(rows, idf, basis), matrix.T @ inner, atol=1e-3)
+    assert np.allclose(latent_decontam.passage_spread(rows, idf, basis), inner.T @ inner, atol=1e-2)
+
+
 def test_runs_and_documents_are_counted(spark):
     seen, runs, size = latent_decontam.run_frequencies(documents(spark, ["a " * 40, "a b", ""]))
     assert (sorted(seen[seen > 0]), runs, size) == ([1, 4], 4, 3)
