@@ -50,6 +50,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces of text that byte-level BPE encodes alike wherever they stand: letters and digits with the blank before
 # them, or anything else up to such a blank. What follows an apostrophe or white space directly can depend on it.
 PIECE = re.compile(r" ?[^\W_]+|(?:(?! [^\W_])[\W_])+(?:(?<=['\s])[^\W_]+)?")
+# Words of letters are pieces that need no splitting. The byte-level alphabet writes each of their bytes as a character:
+# printable ones as themselves, the others from U+0100 on. The line feed, which no word holds, stays as it is.
+WORD = re.compile(" ?[A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_ALPHABET = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE) if byte != 0x0A}
 # Pieces of text whose ids a Python worker remembers (half of them for being met lately), and characters encoded at a time.
 REMEMBERED = 3 << 18
 CHARACTERS = 1 << 20
@@ -85,6 +90,7 @@ class Encoder:
     Equal pieces of text are encoded once, if the tokenizer is of a kind that
     treats the pieces alike in any text; other tokenizers get every text whole,
     and so does each one a text that holds a token added to the vocabulary.
+    Plain words go straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str):
@@ -100,6 +106,7 @@ class Encoder:
         )
         self.added = [token["content"] for token in parts.get("added_tokens") or []]
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.written = [i.to_bytes(self.id_bytes, "little") for i in range(max(self.tokenizer.get_vocab().values(), default=-1) + 1)]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -107,6 +114,15 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, f"<u{self.id_bytes}").tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """As ``_encode``, for pieces that match ``WORD``."""
+        joined = "\n".join(words)
+        if not words or any(token in joined for token in self.added):
+            return self._encode(words)
+        tokenize, written = self.tokenizer.model.tokenize, self.written
+        spelled = joined.encode().decode("latin-1").translate(BYTE_ALPHABET).split("\n")
+        return [b"".join([written[token.id] for token in tokenize(word)]) for word in spelled]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.in_pieces:
             return self._encode(texts)
@@ -115,8 +131,11 @@ class Encoder:
             self.known, self.older = {}, self.known
         missing = set().union(*pieces).difference(self.known)
         self.known.update((piece, self.older[piece]) for piece in missing.intersection(self.older))
-        unseen = list(missing.difference(self.older))
-        self.known.update(zip(unseen, self._encode(unseen), strict=True))
+        unseen = missing.difference(self.older)
+        words = list(filter(WORD.fullmatch, unseen))
+        others = list(unseen.difference(words))
+        self.known.update(zip(words, self._encode_words(words), strict=True))
+        self.known.update(zip(others, self._encode(others), strict=True))
         return [b"".join(map(self.known.__getitem__, text)) for text in pieces]
 
 

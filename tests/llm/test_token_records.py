@@ -1,5 +1,6 @@
 """Token records: exact round trips through the files, in order and shuffled."""
 
+import json
 import os
 import zlib
 
@@ -31,6 +32,24 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(definition):
     assert encoder.encode(texts) == want == encoder.encode(texts)
 
 
+def test_plain_words_go_straight_to_the_model(definition, monkeypatch):
+    letters = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
+    texts = [f"Plain words été {letters} {' '.join(letters)}", "αβγ ɐ one2 x_y"]
+    encoder, whole = Encoder(definition), Tokenizer.from_str(definition)
+    encode, split = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda pieces: split.extend(pieces) or encode(pieces))
+    assert encoder.encode(texts) == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u2").tobytes() for t in texts]
+    assert sorted(split) == sorted(["αβγ", " ɐ", " one2", "_"])
+
+
+def test_words_added_to_the_vocabulary_keep_their_ids(definition):
+    parts = json.loads(definition)
+    parts["added_tokens"].append({**parts["added_tokens"][0], "id": 50_257, "content": "stop"})
+    encoder, whole = Encoder(json.dumps(parts)), Tokenizer.from_str(json.dumps(parts))
+    texts = ["plain words", "a stop here", " stop", "nonstop"]
+    assert encoder.encode(texts) == [np.array(whole.encode(t, add_special_tokens=False).ids, "<u2").tobytes() for t in texts]
+
+
 def test_a_full_memory_keeps_what_was_met_lately(definition, monkeypatch):
     monkeypatch.setattr(token_records, "REMEMBERED", 8)
     encoder, whole = Encoder(definition), Tokenizer.from_str(definition)
