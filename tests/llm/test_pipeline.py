@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from gavel.llm import latent_decontam
 
 RNG = np.random.default_rng(12)
 WORDS = ["".join(RNG.choice(list("abdeiklmnorstuv"), RNG.integers(3, 9))) for _ in range(2000)]
@@ -48,3 +49,15 @@ def test_every_stage_removes_what_it_should_and_nothing_else(spark, tables):
     assert left["near-duplicates"] == clean - {240, 241, 244}
     assert left["benchmark decontamination"] == clean - {240, 241, 242, 244}
     assert left["source mix"] <= left["benchmark decontamination"] - {243} and len(left["source mix"]) > 100
+
+
+def test_decontamination_learns_from_all_documents_that_reach_it(spark, tmp_path, monkeypatch):
+    fit, sizes = latent_decontam.latent_space, []
+    monkeypatch.setattr(latent_decontam, "latent_space", lambda rows, *rest: sizes.append(rows.count()) or fit(rows, *rest))
+    item = prose(20)
+    texts = [prose(8) for _ in range(7000)] + [f"{prose(9)} {item}"]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in left.collect()} == set(range(7000))
+    assert sizes == [7001]
