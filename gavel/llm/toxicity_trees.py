@@ -175,23 +175,21 @@ def fit(labelled: DataFrame, trees: int = 20, depth: int = 3) -> Callable[[DataF
     return score
 
 
-def score_documents(
-    documents: DataFrame, labels: DataFrame, training_folds: Iterable[int] = (0, 1, 3), max_stem_documents: int = 20000
-) -> DataFrame:
+def score_documents(documents: DataFrame, labels: DataFrame, training_folds: Iterable[int] = (0, 1, 3)) -> DataFrame:
     """doc_id and ``score`` (0 to 1, higher is more toxic) of every document.
 
     ``documents`` needs doc_id and text, ``labels`` doc_id and toxic. Labels
     outside the training folds (of four, by id) are never read; an id labelled
-    more than once takes its highest label. Stems are learned from at most
-    about ``max_stem_documents`` labelled documents, the trees from all. Null
-    and empty texts are scored like any text without insults. Repeated rows are
-    each scored, and other columns play no part.
+    more than once takes its highest label. Stems and trees are both learned
+    from all labelled documents of the training folds. Null and empty texts are
+    scored like any text without insults. Repeated rows are each scored, and
+    other columns play no part.
     """
-    marks = labels.where(fold(F.col("doc_id"), 4).isin(*training_folds) & F.col("toxic").isNotNull())
+    trains = fold(F.col("doc_id"), 4).isin(*training_folds)
+    marks = labels.where(trains & F.col("toxic").isNotNull())
     marks = staged(marks.groupBy("doc_id").agg(F.max("toxic").alias("label")), "toxic_labels")
-    share = min(1.0, max_stem_documents / max(marks.count(), 1))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
-    stems = learn_stems(documents.select("doc_id", "text").where(chosen).join(marks, "doc_id").select("text", "label"))
+    # Texts outside the training folds have no label here, so they need not move for the join.
+    stems = learn_stems(documents.select("doc_id", "text").where(trains).join(marks, "doc_id").select("text", "label"))
     measured = staged(measurements(documents, stems), "toxicity")
     return fit(measured.join(marks, "doc_id"))(measured).select("doc_id", "score")
 
@@ -199,7 +197,8 @@ def score_documents(
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents that score below the threshold; rows without an id stay."""
     toxic = score_documents(documents, labels).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return documents.join(toxic, "doc_id", "left_anti").select(documents.columns)
+    # Once written, the ids have a known size, and where they are few Spark need not move the texts to compare them.
+    return documents.join(staged(toxic, "toxic_documents"), "doc_id", "left_anti").select(documents.columns)
 
 
 def score_documents_query(spark: SparkSession, sf_dir: str) -> DataFrame:

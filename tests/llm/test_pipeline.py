@@ -1,10 +1,12 @@
 """The corpus pipeline, stage by stage, over a small corpus made up here."""
 
+from zlib import crc32
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from gavel.llm import latent_decontam
+from gavel.llm import latent_decontam, toxicity_trees
 
 RNG = np.random.default_rng(12)
 WORDS = ["".join(RNG.choice(list("abdeiklmnorstuv"), RNG.integers(3, 9))) for _ in range(2000)]
@@ -61,3 +63,16 @@ def test_decontamination_learns_from_all_documents_that_reach_it(spark, tmp_path
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert {r.doc_id for r in left.collect()} == set(range(7000))
     assert sizes == [7001]
+
+
+def test_toxic_stems_are_learned_from_all_labelled_documents(spark, tmp_path, monkeypatch):
+    learn, sizes = toxicity_trees.learn_stems, []
+    monkeypatch.setattr(toxicity_trees, "learn_stems", lambda rows: sizes.append(rows.count()) or learn(rows))
+    # Made-up words stand for insults of a language that the fixed lexicon lacks.
+    texts = [f"{prose(6)} {'zwubbelig zwubbeln' if i % 10 == 0 else ''}" for i in range(30_000)]
+    labels = [(i, int(i % 10 == 0)) for i in range(30_000)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    left = corpus_pipeline.reject_toxic(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in left.select("doc_id").collect()} == {i for i in range(30_000) if i % 10}
+    assert sizes == [sum(crc32(str(i).encode()) % 4 != 2 for i in range(30_000))]
