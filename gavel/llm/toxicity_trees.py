@@ -15,13 +15,15 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm.common import fold, staged
@@ -99,26 +101,83 @@ def measure(text: str | None, matches: StemMatches) -> tuple[float, ...]:
     )
 
 
-def _count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents per word stem, toxic and other; the empty stem counts them all."""
+def word_starts(text: str | None) -> list[str]:
+    """What a text's words begin with, up to the longest stem: each once, in order, and none that begins another."""
+    starts = sorted({w[: STEM_LENGTHS[-1]] for w in LETTERS.findall((text or "").lower()) if len(w) >= STEM_LENGTHS[0]})
+    return [start for start, after in pairwise([*starts, ""]) if not after.startswith(start)]
+
+
+def _slot(slots: int) -> Column:
+    """The document's place, from 1, among so many."""
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(slots)) + 1
+
+
+def labelled_starts(documents: DataFrame, marks: DataFrame) -> DataFrame:
+    """The word starts and the ``label`` of every document in ``marks``, which holds doc_id and label once per id.
+
+    The texts stay where they are. Only word starts move to the labels, and
+    only those of documents whose place in a bitmap of at most 8 MB is taken by
+    a labelled one. Others that share such a place go in the join.
+    """
+    slots = min(max(1 << (16 * marks.count()).bit_length(), 1 << 15), 1 << 26)
+    place = _slot(slots)
+    bitmaps = marks.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    taken = np.zeros((slots >> 15, 1 << 12), "uint8")
+    for row in bitmaps.collect():
+        taken[row["bucket"] - 1] = np.frombuffer(row["bits"], "uint8")
+    taken = taken.ravel()
+
+    def find_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = batch["slot"].to_numpy() - 1
+            found = batch[(taken[at >> 3] >> (at & 7) & 1).astype(bool)]
+            yield pd.DataFrame({"doc_id": found["doc_id"], "starts": [" ".join(word_starts(text)) for text in found["text"]]})
+
+    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text", place.alias("slot"))
+    return rows.mapInPandas(find_starts, "doc_id long, starts string").join(marks, "doc_id").select("starts", "label")
+
+
+def _count_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents per word start, toxic and other, apart by how many letters it shares with the start before it.
+
+    A document adds to the stems longer than that, since the start before has
+    added to the shorter ones. The empty start counts all documents.
+    """
     for batch in batches:
-        counts: dict[int, Counter[str]] = {0: Counter(), 1: Counter()}
-        for text, label in zip(batch["text"], batch["label"], strict=True):
-            words = set(LETTERS.findall((text or "").lower()))
-            counts[int(label)].update({w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n} | {""})
-        rows = [(stem, counts[1][stem], counts[0][stem]) for stem in counts[0] | counts[1]]
-        yield pd.DataFrame(rows, columns=["stem", "toxic", "other"])
+        counts: dict[int, Counter[tuple[str, int]]] = {0: Counter(), 1: Counter()}
+        for starts, label in zip(batch["starts"], batch["label"], strict=True):
+            found, before = [("", -1)], ""
+            for start in starts.split():
+                shared = STEM_LENGTHS[0] - 1
+                while start[: shared + 1] == before[: shared + 1]:
+                    shared += 1
+                found.append((start, shared))
+                before = start
+            counts[int(label)].update(found)
+        # In order, neighbours are alike and take less room on their way.
+        keys = sorted(counts[0].keys() | counts[1].keys())
+        rows = [(*key, counts[1][key], counts[0][key]) for key in keys]
+        yield pd.DataFrame(rows, columns=["start", "shared", "toxic", "other"])
+
+
+def count_stems(labelled: DataFrame) -> DataFrame:
+    """Documents per word stem, ``toxic`` and ``other``; the empty stem counts them all."""
+    sums = F.sum("toxic").alias("toxic"), F.sum("other").alias("other")
+    counts = labelled.mapInPandas(_count_starts, "start string, shared int, toxic long, other long").groupBy("start", "shared").agg(*sums)
+    # All stems of a start have its root. Dealt by that, each start moves once and not once per stem.
+    counts = counts.withColumn("root", F.substring("start", 1, STEM_LENGTHS[0])).repartition("root")
+    stems = F.transform(F.sequence(F.col("shared") + 1, F.length("start")), lambda n: F.substring("start", 1, n))
+    return counts.select("root", F.explode(stems).alias("stem"), "toxic", "other").groupBy("root", "stem").agg(*sums).drop("root")
 
 
 def learn_stems(labelled: DataFrame, max_stems: int = 5000) -> frozenset[str]:
     """Stems at least four times as common in toxic texts, by more than chance explains.
 
-    ``labelled`` holds text and a 0/1 label. With ``toxic`` documents where
-    ``expected`` would follow from the other texts, a stem must exceed it by
-    four standard deviations.
+    ``labelled`` holds word starts and a 0/1 label. With ``toxic`` documents
+    where ``expected`` would follow from the other texts, a stem must exceed it
+    by four standard deviations.
     """
-    counts = labelled.mapInPandas(_count_stems, "stem string, toxic long, other long")
-    counts = staged(counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "toxic_stems")
+    counts = staged(count_stems(labelled), "toxic_stems")
     total = counts.where("stem = ''").first()
     if total is None or not total["toxic"] or not total["other"]:
         return frozenset()
@@ -188,10 +247,9 @@ def score_documents(documents: DataFrame, labels: DataFrame, training_folds: Ite
     trains = fold(F.col("doc_id"), 4).isin(*training_folds)
     marks = labels.where(trains & F.col("toxic").isNotNull())
     marks = staged(marks.groupBy("doc_id").agg(F.max("toxic").alias("label")), "toxic_labels")
-    # Texts outside the training folds have no label here, so they need not move for the join.
-    stems = learn_stems(documents.select("doc_id", "text").where(trains).join(marks, "doc_id").select("text", "label"))
+    stems = learn_stems(labelled_starts(documents.where(trains), marks))
     measured = staged(measurements(documents, stems), "toxicity")
-    return fit(measured.join(marks, "doc_id"))(measured).select("doc_id", "score")
+    return fit(measured.where(trains).join(marks, "doc_id"))(measured).select("doc_id", "score")
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

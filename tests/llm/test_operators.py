@@ -317,6 +317,38 @@ def test_scores_tell_held_out_texts_apart(spark):
         assert score(docs, labels.limit(0), folds).count() == 302
 
 
+def test_stems_count_every_labelled_document_that_has_them(spark):
+    texts = [None, "", "ab 12", "Insulting insult, insults: insu", "élégante élégantes", *(prose(int(n)) for n in RNG.integers(1, 300, 60))]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (4, "other words"), (None, "insult")]
+    marks = {i: i % 2 for i in range(50)} | {900: 1}
+    found = toxicity_trees.labelled_starts(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(3), spark.createDataFrame(list(marks.items()), "doc_id long, label int")
+    )
+    want = {}
+    for i, text in rows:
+        if i in marks:
+            words = re.findall(r"[^\W\d_]+", (text or "").lower())
+            for stem in {w[:n] for w in words for n in range(4, 10) if len(w) >= n} | {""}:
+                want.setdefault(stem, [0, 0])[marks[i]] += 1
+    counts = toxicity_trees.count_stems(found).collect()
+    assert len(counts) == len(want) and {r.stem: [r.other, r.toxic] for r in counts} == want
+
+
+def test_toxic_stems_are_learned_without_moving_texts(spark, monkeypatch, capsys):
+    given = []
+    monkeypatch.setattr(toxicity_trees, "learn_stems", lambda rows: given.append(rows) or frozenset())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        toxicity_trees.score_documents(*labelled(spark))
+        capsys.readouterr()
+        given[0].explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved and not any("text#" in columns for columns in moved)
+
+
 def test_quality_is_learned_from_words_where_form_tells_nothing(spark):
     good, bad = ["good", "fine", "sound", "clear"], ["poor", "dull", "cheap", "wrong"]
     # Every text has the same shape, and one passage of two holds words of its class.
